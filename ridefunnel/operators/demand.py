@@ -1,0 +1,135 @@
+"""Ride demand by time of day, for surge pricing.
+
+All views start from one aggregation of the ride table by hour of request, so
+the table is scanned and shuffled once and the rest works on at most 25 rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ridefunnel.functions.ratios import exact_rate
+from ridefunnel.operators.metrics import ride_micros
+
+# Parts of the day and their labels: each hour takes the first label whose
+# upper hour it does not exceed; later hours and a missing hour fall into the
+# last part.  The labels are printed exactly as reported.
+DAYPARTS = (
+    (7, "Morning-(0:00 - 7:00)"),
+    (9, "Morning-(8:00 - 9:00)"),
+    (15, "Afternoon-(10:00 - 15:00)"),
+    (19, "Evening-(16:00 - 19:00)"),
+)
+LATE_EVENING = "Late Evening-(19:00 - 00:00)"
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def hourly_demand(rides: DataFrame) -> DataFrame:
+    """Request rows per hour of day; hours without requests have no row, null is a row."""
+    return (rides.groupBy(F.hour("request_ts").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("request_count"))
+            .orderBy(F.asc_nulls_last("hour_of_day")))
+
+
+def daypart(hour: "F.Column", parts=DAYPARTS, last: str = LATE_EVENING) -> "F.Column":
+    """Label of the part of the day holding ``hour``."""
+    expr = None
+    for upper, label in parts:
+        cond = hour <= F.lit(upper)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(last))
+
+
+def daypart_demand(rides: DataFrame, parts=DAYPARTS, last: str = LATE_EVENING) -> DataFrame:
+    """Total and mean hourly requests per part of the day, over the hours that occur."""
+    hourly = hourly_demand(rides)
+    per_part = hourly.groupBy(daypart(F.col("hour_of_day"), parts, last).alias("request_segment")).agg(
+        F.sum("request_count").alias("total_request_count"),
+        F.count(F.lit(1)).alias("__hours"),
+        F.min("hour_of_day").alias("__first_hour"))
+    return (per_part.select(
+        "request_segment", F.col("total_request_count").cast("bigint"),
+        exact_rate("total_request_count", "__hours", places=2, scale=1).alias("average_per_hour_ride"),
+        "__first_hour")
+        .orderBy(F.asc_nulls_last("__first_hour")).drop("__first_hour"))
+
+
+def hourly_stage_rates(rides: DataFrame) -> DataFrame:
+    """Per hour of request: requests, acceptances, finished trips, cancellations and two rates."""
+    per_hour = rides.groupBy(F.hour("request_ts").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("accept_ts").alias("accepted"),
+        F.count("dropoff_ts").alias("completed"),
+        F.count("cancel_ts").alias("cancelled"))
+    return per_hour.select(
+        "hour_of_day", "requests", "accepted", "completed", "cancelled",
+        exact_rate("accepted", "requests", on_zero=None).alias("acceptance_rate"),
+        exact_rate("completed", "accepted", on_zero=None).alias("completion_rate"),
+    ).orderBy(F.asc_nulls_last("hour_of_day"))
+
+
+def surge_hour_ranking(rides: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` busiest hours with their share of all requests; ties go to the earlier hour."""
+    hourly = hourly_demand(rides)
+    # At most 25 hourly rows, so these windows without partitioning stay tiny.
+    with_total = hourly.withColumn("__total", F.sum("request_count").over(Window.partitionBy()))
+    ranked = with_total.where(F.col("hour_of_day").isNotNull()).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("request_count"), "hour_of_day")))
+    return (ranked.where(F.col("rank") <= top).orderBy("rank").select(
+        F.col("rank").cast("int"), "hour_of_day", "request_count",
+        (F.col("request_count") / F.col("__total")).alias("share")))
+
+
+def ride_time_quantiles(rides: DataFrame, percentiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
+    """Approximate percentiles of trip time in seconds; each value is an observed trip time.
+
+    ``percentile_approx`` keeps a bounded summary per partition, so the cost
+    does not grow with the number of rides beyond one scan.  With the default
+    accuracy the rank error is at most 1/10000 of the row count.
+    """
+    seconds = (ride_micros(rides) / F.lit(1e6)).alias("s")
+    summary = rides.select(seconds).agg(
+        F.percentile_approx("s", list(percentiles), accuracy).alias("__q"))
+    out = summary.select(F.posexplode("__q").alias("__i", "ride_seconds")) \
+        .where(F.col("ride_seconds").isNotNull())
+    pct = F.element_at(F.array(*[F.lit(float(p)) for p in percentiles]), F.col("__i") + 1)
+    return out.select(pct.alias("percentile"), F.col("ride_seconds").cast("double")) \
+        .orderBy("percentile")
+
+
+# Reference SQL.
+HOURLY_DEMAND_SQL = """
+SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count
+FROM ride_requests GROUP BY 1 ORDER BY 1 NULLS LAST"""
+DAYPART_DEMAND_SQL = """
+WITH h AS (SELECT hour(request_ts) AS hour_of_day, COUNT(*) AS request_count FROM ride_requests GROUP BY 1),
+l AS (SELECT CASE WHEN hour_of_day <= 7 THEN 'Morning-(0:00 - 7:00)'
+                  WHEN hour_of_day <= 9 THEN 'Morning-(8:00 - 9:00)'
+                  WHEN hour_of_day <= 15 THEN 'Afternoon-(10:00 - 15:00)'
+                  WHEN hour_of_day <= 19 THEN 'Evening-(16:00 - 19:00)'
+                  ELSE 'Late Evening-(19:00 - 00:00)' END AS request_segment, hour_of_day, request_count FROM h)
+SELECT request_segment, SUM(request_count)::BIGINT AS total_request_count,
+       (((2 * SUM(request_count)::HUGEINT * 100 + COUNT(*)) // (2 * COUNT(*)))::DECIMAL(38,0) * 0.01)::DECIMAL(38,2)
+         AS average_per_hour_ride
+FROM l GROUP BY request_segment ORDER BY MIN(hour_of_day) NULLS LAST"""
+HOURLY_STAGE_RATES_SQL = """
+WITH h AS (SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*)::HUGEINT AS requests,
+                  COUNT(accept_ts)::HUGEINT AS accepted, COUNT(dropoff_ts)::HUGEINT AS completed,
+                  COUNT(cancel_ts)::HUGEINT AS cancelled FROM ride_requests GROUP BY 1)
+SELECT hour_of_day, requests::BIGINT AS requests, accepted::BIGINT AS accepted,
+       completed::BIGINT AS completed, cancelled::BIGINT AS cancelled,
+       (((2 * accepted * 10000 + requests) // (2 * requests))::DECIMAL(38,0) * 0.01)::DECIMAL(38,2) AS acceptance_rate,
+       CASE WHEN accepted = 0 THEN NULL ELSE
+         (((2 * completed * 10000 + accepted) // (2 * accepted))::DECIMAL(38,0) * 0.01)::DECIMAL(38,2) END
+         AS completion_rate
+FROM h ORDER BY 1 NULLS LAST"""
+SURGE_HOUR_RANKING_SQL = """
+WITH h AS (SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count
+           FROM ride_requests WHERE request_ts IS NOT NULL GROUP BY 1),
+r AS (SELECT ROW_NUMBER() OVER (ORDER BY request_count DESC, hour_of_day)::INTEGER AS rank, hour_of_day,
+             request_count FROM h)
+SELECT rank, hour_of_day, request_count,
+       request_count / (SELECT COUNT(*) FROM ride_requests)::DOUBLE AS share
+FROM r WHERE rank <= 5 ORDER BY rank"""

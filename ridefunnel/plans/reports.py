@@ -172,3 +172,62 @@ def weekly_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     flags = user_flags(t.ride_requests, None, t.payments)
     return dataset.weekly_cohort_conversion(t.app_downloads, t.signups, flags)
+
+
+# Platform and age breakdowns ------------------------------------------------------------
+
+def requests_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined request rows per download platform."""
+    t = _t(spark, data_dir)
+    return segments.requests_by_platform(t.app_downloads, t.signups, t.ride_requests)
+
+
+def platform_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform: downloads, signups, requests, paying finishers and charges."""
+    t = _t(spark, data_dir)
+    return segments.platform_scorecard(t.app_downloads, t.signups, t.ride_requests, t.payments)
+
+
+def signups_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup rows per raw age value."""
+    return segments.signups_by_age(read_table(spark, data_dir, "signups"))
+
+
+def age_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per stage and age band."""
+    t = _t(spark, data_dir)
+    return segments.age_funnel(t.app_downloads, t.signups, user_flags(t.ride_requests, t.reviews))
+
+
+def age_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage counts and conversion per age band."""
+    t = _t(spark, data_dir)
+    return segments.age_conversion(t.app_downloads, t.signups,
+                                   user_flags(t.ride_requests, t.reviews))
+
+
+# Demand by time of day ------------------------------------------------------------------
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rows per hour of day."""
+    return demand.hourly_demand(_rides(spark, data_dir))
+
+
+def daypart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean hourly requests per part of the day."""
+    return demand.daypart_demand(_rides(spark, data_dir))
+
+
+def hourly_stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: requests, acceptances, finished trips, cancellations and rates."""
+    return demand.hourly_stage_rates(_rides(spark, data_dir))
+
+
+def surge_hour_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest hours of the day."""
+    return demand.surge_hour_ranking(_rides(spark, data_dir))
+
+
+def ride_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and upper percentiles of trip time."""
+    return demand.ride_time_quantiles(_rides(spark, data_dir))
