@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridefunnel.operators import dataset, demand, funnel, metrics, segments
+from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
+                                  segments, sentiment)
 from ridefunnel.operators.users import user_flags
 from ridefunnel.sources.tables import FunnelTables, read_table
 
@@ -231,3 +232,86 @@ def surge_hour_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper percentiles of trip time."""
     return demand.ride_time_quantiles(_rides(spark, data_dir))
+
+
+# Missing age bands ----------------------------------------------------------------------
+
+def _cleaned_signups(spark, data_dir) -> DataFrame:
+    return impute.sentinel_to_null(read_table(spark, data_dir, "signups"))
+
+
+def _imputed_signups(spark, data_dir) -> DataFrame:
+    return impute.random_imputation(_cleaned_signups(spark, data_dir), "age_range", "user_id",
+                                    seed=impute.DEFAULT_SEED)
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing age bands of signups before sentinels are cleaned."""
+    return impute.missing_profile(read_table(spark, data_dir, "signups"))
+
+
+def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups with missing tokens and the ``Unknown`` sentinel as null age."""
+    return _cleaned_signups(spark, data_dir).select("user_id", "session_id", "signup_ts",
+                                                    "age_range")
+
+
+def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each known age band among signup rows."""
+    return impute.category_distribution(_cleaned_signups(spark, data_dir))
+
+
+def random_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signups with missing age bands filled by a seeded draw."""
+    return _imputed_signups(spark, data_dir).select("user_id", "age_range", "age_range_imputed")
+
+
+def imputed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per imputed age band, most frequent first."""
+    return impute.imputed_value_counts(_imputed_signups(spark, data_dir))
+
+
+def imputed_age_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel of distinct users per imputed age band."""
+    t = _t(spark, data_dir)
+    imputed = impute.random_imputation(impute.sentinel_to_null(t.signups))
+    return impute.imputed_age_funnel(imputed, user_flags(t.ride_requests, t.reviews))
+
+
+# Review sentiment -----------------------------------------------------------------------
+
+def _scored_reviews(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sentiment.score_reviews(t.reviews, t.review_lexicon)
+
+
+def prepare_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with their text made plain, a missing text becoming ``nan``."""
+    return sentiment.prepare_review_text(read_table(spark, data_dir, "reviews"))
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity of every review row."""
+    return _scored_reviews(spark, data_dir).select("review_id", "ride_id", "sentiment")
+
+
+def sentiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histogram of review scores."""
+    return distribution.histogram(_scored_reviews(spark, data_dir), "sentiment")
+
+
+def sentiment_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of review scores on a 200-point grid."""
+    return distribution.kernel_density(_scored_reviews(spark, data_dir), "sentiment")
+
+
+def sentiment_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean score and positive and negative shares per star rating."""
+    return sentiment.sentiment_vs_rating(_scored_reviews(spark, data_dir))
+
+
+def sentiment_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean score per reviewer age value."""
+    t = _t(spark, data_dir)
+    scored = sentiment.score_reviews(t.reviews, t.review_lexicon)
+    return sentiment.sentiment_by_age_band(scored, t.signups)
