@@ -8,11 +8,14 @@ only wire tables to operators; the logic lives in :mod:`ridefunnel.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
                                   segments, sentiment)
 from ridefunnel.operators.users import user_flags
-from ridefunnel.sources.tables import FunnelTables, read_table
+from ridefunnel.session import new_work_dir
+from ridefunnel.sources.export import read_partitioned, write_partitioned
+from ridefunnel.sources.tables import FunnelTables, read_table, table_path, table_scan as conform_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> FunnelTables:
@@ -315,3 +318,43 @@ def sentiment_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     scored = sentiment.score_reviews(t.reviews, t.review_lexicon)
     return sentiment.sentiment_by_age_band(scored, t.signups)
+
+
+# Sources and sinks ----------------------------------------------------------------------
+
+RIDE_COLUMNS = ("ride_id", "user_id", "request_ts", "accept_ts", "pickup_ts", "dropoff_ts",
+                "cancel_ts")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride request table under its declared schema, extra columns dropped."""
+    return conform_table(spark.read.parquet(table_path(data_dir, "ride_requests")),
+                         "ride_requests")
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` ride request rows under a total ordering of all columns."""
+    rides = read_table(spark, data_dir, "ride_requests")
+    return rides.orderBy(*[F.asc_nulls_first(c) for c in RIDE_COLUMNS]).limit(n)
+
+
+def dataset_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the funnel dataset partitioned by download date and read it back.
+
+    ``target`` defaults to a fresh folder under the session's checkpoint root.
+    """
+    payload = funnel_dataset(spark, data_dir)
+    path = target or new_work_dir(spark, "funnel-dataset")
+    write_partitioned(payload, path, "download_dt")
+    return read_partitioned(spark, path, payload.schema)
+
+
+# Reference SQL of the source and sink queries.
+TABLE_SCAN_SQL = """
+SELECT ride_id, user_id, request_ts, accept_ts, pickup_ts, dropoff_ts, cancel_ts FROM ride_requests"""
+PREVIEW_ROWS_SQL = """
+SELECT ride_id, user_id, request_ts, accept_ts, pickup_ts, dropoff_ts, cancel_ts FROM ride_requests
+ORDER BY ride_id NULLS FIRST, user_id NULLS FIRST, request_ts NULLS FIRST, accept_ts NULLS FIRST,
+         pickup_ts NULLS FIRST, dropoff_ts NULLS FIRST, cancel_ts NULLS FIRST
+LIMIT 5"""
+DATASET_EXPORT_SQL = dataset.FUNNEL_DATASET_SQL
