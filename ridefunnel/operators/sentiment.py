@@ -108,7 +108,7 @@ def sentiment_by_age_band(scored: DataFrame, signups: DataFrame, col: str = "sen
 
 
 # Reference SQL: tokens unnested with their positions, neighbours found with LAG.
-_SCORES_SQL = """
+SCORES_SQL = """
 WITH rv AS (SELECT ROW_NUMBER() OVER () AS rid, * FROM reviews),
 norm AS (SELECT rid, regexp_replace(lower(COALESCE(review, 'nan')), 'n''t', ' not', 'g') AS t FROM rv),
 tok AS (SELECT rid, unnest(regexp_extract_all(t, '[a-z]+')) AS tok,
@@ -129,17 +129,17 @@ agg AS (SELECT rid, SUM(CASE WHEN neg THEN -(base // 2) ELSE base END) AS s, COU
 scored AS (SELECT rv.*, CASE WHEN agg.n IS NULL THEN 0.0 ELSE agg.s::DOUBLE / (agg.n * 4000.0) END
              AS sentiment
            FROM rv LEFT JOIN agg USING (rid))"""
-REVIEW_SENTIMENT_SQL = _SCORES_SQL + " SELECT review_id, ride_id, sentiment FROM scored"
+REVIEW_SENTIMENT_SQL = SCORES_SQL + " SELECT review_id, ride_id, sentiment FROM scored"
 PREPARE_REVIEW_TEXT_SQL = """
 SELECT review_id, ride_id, user_id, rating, COALESCE(review, 'nan') AS review FROM reviews"""
-SENTIMENT_VS_RATING_SQL = _SCORES_SQL + """
+SENTIMENT_VS_RATING_SQL = SCORES_SQL + """
 SELECT rating, COUNT(*) AS reviews, AVG(sentiment) AS mean_sentiment,
        AVG(CASE WHEN sentiment > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS positive_share,
        AVG(CASE WHEN sentiment < 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS negative_share
 FROM scored GROUP BY rating ORDER BY rating NULLS LAST"""
-SENTIMENT_BY_AGE_BAND_SQL = _SCORES_SQL + """
+SENTIMENT_BY_AGE_BAND_SQL = SCORES_SQL + """
 SELECT a.age_range, COUNT(*) AS reviews_count, AVG(s.sentiment) AS mean_sentiment
 FROM scored s JOIN (SELECT DISTINCT user_id, age_range FROM signups) a ON a.user_id = s.user_id
 GROUP BY a.age_range ORDER BY a.age_range NULLS LAST"""
-SENTIMENT_HISTOGRAM_SQL = histogram_sql(_SCORES_SQL)
-SENTIMENT_DENSITY_SQL = kernel_density_sql(_SCORES_SQL)
+SENTIMENT_HISTOGRAM_SQL = histogram_sql(SCORES_SQL)
+SENTIMENT_DENSITY_SQL = kernel_density_sql(SCORES_SQL)

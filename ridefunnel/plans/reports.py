@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
-                                  segments, sentiment)
+                                  segments, sentiment, snapshot)
 from ridefunnel.operators.users import user_flags
+from ridefunnel.plans import jobs
 from ridefunnel.session import new_work_dir
 from ridefunnel.sources.export import read_partitioned, write_partitioned
 from ridefunnel.sources.tables import FunnelTables, read_table, table_path, table_scan as conform_table
@@ -358,3 +359,34 @@ ORDER BY ride_id NULLS FIRST, user_id NULLS FIRST, request_ts NULLS FIRST, accep
          pickup_ts NULLS FIRST, dropoff_ts NULLS FIRST, cancel_ts NULLS FIRST
 LIMIT 5"""
 DATASET_EXPORT_SQL = dataset.FUNNEL_DATASET_SQL
+
+
+# Jobs that publish files ----------------------------------------------------------------
+# Each writes to a fresh folder under the session's checkpoint root and returns
+# the published rows as read back.
+
+def funnel_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel dataset, published partitioned by download date."""
+    return jobs.funnel_dashboard_export(spark, data_dir, new_work_dir(spark, "dashboard"))
+
+
+def age_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled, cleaned and imputed signup age bands, published."""
+    return jobs.age_imputation_job(spark, data_dir, new_work_dir(spark, "age-imputation"))
+
+
+def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores with their histogram and density, published."""
+    return jobs.review_sentiment_job(spark, data_dir, new_work_dir(spark, "review-sentiment"))
+
+
+def funnel_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated clean tables and quarantined rows, with per-table counts."""
+    return jobs.funnel_tables_ingest(spark, data_dir, new_work_dir(spark, "ingest"))
+
+
+def ride_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per ride, upserted into a ride table."""
+    path = new_work_dir(spark, "rides")
+    snapshot.upsert_rides(read_table(spark, data_dir, "ride_requests"), path)
+    return snapshot.read_ride_table(spark, path)
