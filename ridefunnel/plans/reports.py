@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
-                                  segments, sentiment, snapshot)
+                                  rating, segments, sentiment, snapshot)
 from ridefunnel.operators.users import user_flags
 from ridefunnel.plans import jobs
 from ridefunnel.session import new_work_dir
@@ -390,3 +390,10 @@ def ride_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "rides")
     snapshot.upsert_rides(read_table(spark, data_dir, "ride_requests"), path)
     return snapshot.read_ride_table(spark, path)
+
+
+# Rating model ---------------------------------------------------------------------------
+
+def rating_from_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings learned from review text, predicted for the held-out reviews."""
+    return rating.rating_from_review_text(read_table(spark, data_dir, "reviews"))
