@@ -4,8 +4,10 @@ Spreadsheet and notebook exports spell a missing value in many ways.  The
 reader takes every field as text, turns any of the usual missing-value tokens
 into null and then casts to the table's declared type, so ``'None'`` and an
 empty field read as null while a word like ``'Unknown'`` is kept.  Quoted
-fields may hold commas, doubled quotes and line breaks.  The file is split by
-Spark like any other source; no step collects it.
+fields may hold commas and doubled quotes.  By default each file is split
+across tasks like any other source; a file whose quoted fields hold line
+breaks needs ``multi_line=True``, which reads each file in a single task, so
+large exports should avoid it (or be converted to Parquet once).
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
@@ -41,11 +42,12 @@ def null_tokens_to_null(col: "F.Column", tokens: tuple[str, ...] = NULL_TOKENS)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str,
-                   tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+                   tokens: tuple[str, ...] = NULL_TOKENS, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export of table ``name`` under its declared schema."""
     schema = SCHEMAS[name]
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+           .schema(text_schema).csv(path))
     cols = []
     for f in schema.fields:
         c = null_tokens_to_null(F.col(f.name), tokens)
