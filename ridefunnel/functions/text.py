@@ -83,33 +83,44 @@ def _int_map(values: dict[str, int]) -> Column:
     return F.create_map(*pairs)
 
 
-def polarity_score(token_array: Column, lexicon: Lexicon) -> Column:
-    """Mean hit value of a token array, as a double in [-1, 1].
+def _with_predecessors(token_array: Column) -> Column:
+    """Array of ``(w, p1, p2)``: each token with the one and two places before it (null at the start).
 
-    ``token_array`` should be a column reference (not a computed expression),
-    because the per-token lambda looks up its neighbours in it.
+    Built once per row, so the per-token lambda never indexes the outer array.
+    That keeps the cost linear even where the optimizer inlines the token
+    expression (for example when a filter on the score is pushed below it).
     """
+    n = F.size(token_array)
+    none = F.lit(None).cast("string")
+    p1 = F.concat(F.array(none), F.slice(token_array, 1, F.greatest(n - 1, F.lit(0))))
+    p2 = F.concat(F.array(none, none), F.slice(token_array, 1, F.greatest(n - 2, F.lit(0))))
+    return F.slice(F.arrays_zip(token_array.alias("w"), p1.alias("p1"), p2.alias("p2")), 1, n)
+
+
+def polarity_score(token_array: Column, lexicon: Lexicon) -> Column:
+    """Mean hit value of a token array, as a non-null double in [-1, 1]."""
     pol = _int_map(lexicon.polarity)
     inten = _int_map(lexicon.intensifiers)
     neg = _int_map({w: 1 for w in lexicon.negators})
 
-    def hit(word: Column, i: Column) -> Column:
-        p = F.try_element_at(pol, word)
-        prev = F.get(token_array, i - 1)
-        prev2 = F.get(token_array, i - 2)
-        factor = F.when(i >= 1, F.try_element_at(inten, prev))
+    def hit(x: Column) -> Column:
+        p = F.try_element_at(pol, x["w"])
+        factor = F.try_element_at(inten, x["p1"])
         plain = p.cast("long") * F.lit(UNITS // 100)
         boosted = F.least(F.greatest(p.cast("long") * factor * F.lit(UNITS // 1000), F.lit(-UNITS)),
                           F.lit(UNITS))
         base = F.when(factor.isNotNull(), boosted).otherwise(plain)
-        negated = (F.when(i >= 1, F.try_element_at(neg, prev)).isNotNull()
-                   | (factor.isNotNull() & F.when(i >= 2, F.try_element_at(neg, prev2)).isNotNull()))
+        negated = (F.try_element_at(neg, x["p1"]).isNotNull()
+                   | (factor.isNotNull() & F.try_element_at(neg, x["p2"]).isNotNull()))
         return F.when(p.isNotNull(), F.when(negated, -(base / 2).cast("long")).otherwise(base))
 
     start = F.struct(F.lit(0).cast("long").alias("s"), F.lit(0).cast("long").alias("n"))
-    return F.aggregate(
-        F.transform(token_array, hit), start,
+    score = F.aggregate(
+        F.transform(_with_predecessors(token_array), hit), start,
         lambda acc, x: F.when(x.isNull(), acc).otherwise(
             F.struct((acc["s"] + x).alias("s"), (acc["n"] + 1).alias("n"))),
         lambda acc: F.when(acc["n"] == 0, F.lit(0.0))
         .otherwise(acc["s"].cast("double") / (acc["n"].cast("double") * F.lit(float(UNITS)))))
+    # Never null: a text without hits scores 0.0.  Saying so lets the optimizer
+    # drop null checks on the score instead of evaluating the scorer for them.
+    return F.coalesce(score, F.lit(0.0))
