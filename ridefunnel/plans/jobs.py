@@ -47,7 +47,7 @@ def funnel_dashboard_export(spark: SparkSession, input_dir: str, output_dir: str
     """
     t = FunnelTables.load(spark, input_dir, with_lexicon=False)
     payload = dataset.funnel_dataset(t.app_downloads, t.signups, t.ride_requests, t.payments,
-                                     t.reviews)
+                                     t.reviews, ordered=False)
     write_partitioned(payload, output_dir, "download_dt")
     return read_partitioned(spark, output_dir, payload.schema)
 

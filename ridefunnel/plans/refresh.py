@@ -64,7 +64,7 @@ def recompute_dates(full: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
     rides = full["ride_requests"].join(users, "user_id", "left_semi")
     reviews = full["reviews"].join(users, "user_id", "left_semi")
     payments = full["payments"].join(rides.select("ride_id"), "ride_id", "left_semi")
-    return dataset.funnel_dataset(in_dates, signups, rides, payments, reviews)
+    return dataset.funnel_dataset(in_dates, signups, rides, payments, reviews, ordered=False)
 
 
 def refresh_funnel_dataset(full: dict[str, DataFrame], increment: dict[str, DataFrame],
@@ -83,6 +83,6 @@ def refresh_funnel_dataset(full: dict[str, DataFrame], increment: dict[str, Data
 
 def publish_funnel_dataset(tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Write the whole dataset at ``path``, replacing any earlier content."""
-    rows = dataset.funnel_dataset(*[tables[n] for n in TABLES])
+    rows = dataset.funnel_dataset(*[tables[n] for n in TABLES], ordered=False)
     write_partitioned(rows, path, "download_dt")
     return read_partitioned(tables["app_downloads"].sparkSession, path, rows.schema)

@@ -344,7 +344,7 @@ def dataset_export(spark: SparkSession, data_dir: str, target: str | None = None
 
     ``target`` defaults to a fresh folder under the session's checkpoint root.
     """
-    payload = funnel_dataset(spark, data_dir)
+    payload = dataset.funnel_dataset(*_seven(spark, data_dir), ordered=False)
     path = target or new_work_dir(spark, "funnel-dataset")
     write_partitioned(payload, path, "download_dt")
     return read_partitioned(spark, path, payload.schema)
