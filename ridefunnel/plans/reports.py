@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
-                                  rating, segments, sentiment, snapshot)
+                                  rating, retention, segments, sentiment, snapshot)
 from ridefunnel.operators.users import user_flags
 from ridefunnel.plans import jobs
 from ridefunnel.session import new_work_dir
@@ -397,3 +397,11 @@ def ride_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_from_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings learned from review text, predicted for the held-out reviews."""
     return rating.rating_from_review_text(read_table(spark, data_dir, "reviews"))
+
+
+# Retention ------------------------------------------------------------------------------
+
+def repeat_rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ride activity of each signup-week cohort."""
+    return retention.repeat_rider_retention(read_table(spark, data_dir, "signups"),
+                                            read_table(spark, data_dir, "ride_requests"))
