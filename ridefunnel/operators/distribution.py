@@ -1,9 +1,12 @@
 """Histogram and kernel density of a numeric column, as the data behind a distribution plot.
 
-Both start from one aggregate of the column (minimum, maximum, count and
-sample deviation) attached to rows by a broadcast one-row join.  The density
-first collapses the column to distinct values with weights, so its cost is
-``distinct values x grid points`` and the grid sum is a partial aggregation.
+Both start by collapsing the column to its distinct values with their counts,
+in one pass over the input (pre-aggregated before the shuffle), and
+checkpoint that small table to the shared checkpoint folder.  Range, count
+and deviation, the binning and the kernel sums are then computed from it, so
+the input (and whatever expression produced the column, such as review
+scoring) is read once, not once per statistic.  The density's cost is
+``distinct values x grid points``, summed with a partial aggregation.
 """
 
 from __future__ import annotations
@@ -14,14 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridefunnel.functions.scalars import attach_one_row
+from ridefunnel.session import checkpoint_root
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 
 
-def _range_stats(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias("__lo0"), F.max(col).alias("__hi0"),
-                  F.count(col).alias("__n"), F.stddev_samp(col).alias("__sd"))
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Checkpointed ``(__x, __w)``: each distinct non-null value and its row count."""
+    checkpoint_root(df.sparkSession)
+    return (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__x"))
+            .agg(F.count(F.lit(1)).alias("__w")).checkpoint())
+
+
+def _range_stats(counts: DataFrame) -> DataFrame:
+    """One row: minimum, maximum, count and sample deviation, from weighted distinct values.
+
+    The deviation is two-pass (mean first, then squared distances) and is
+    exactly 0 for a constant column, like ``stddev_samp``.
+    """
+    n = F.sum("__w")
+    first = counts.agg(F.min("__x").alias("__lo0"), F.max("__x").alias("__hi0"),
+                       F.coalesce(n, F.lit(0)).cast("bigint").alias("__n"),
+                       (F.sum(F.col("__w") * F.col("__x")) / n).alias("__mean"))
+    spread = attach_one_row(counts, first.select("__mean")).agg(
+        F.sum(F.col("__w") * (F.col("__x") - F.col("__mean")) ** 2).alias("__ss"))
+    sd = (F.when(F.col("__n") < 2, F.lit(None).cast("double"))
+          .when(F.col("__lo0") == F.col("__hi0"), F.lit(0.0))
+          .otherwise(F.sqrt(F.col("__ss") / (F.col("__n") - 1))))
+    return attach_one_row(first, spread).select("__lo0", "__hi0", "__n", sd.alias("__sd"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -30,20 +54,20 @@ def histogram(df: DataFrame, col: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     The last bin holds the maximum.  A constant column is widened by 0.5 on
     each side.  With no values every bin counts 0 and has null bounds.
     """
-    stats = _range_stats(df, col).select(
+    counts = value_counts(df, col)
+    stats = _range_stats(counts).select(
         F.when(F.col("__lo0") == F.col("__hi0"), F.col("__lo0") - 0.5).otherwise(F.col("__lo0"))
         .alias("__lo"),
         F.when(F.col("__lo0") == F.col("__hi0"), F.col("__hi0") + 0.5).otherwise(F.col("__hi0"))
         .alias("__hi"))
     stats = stats.withColumn("__width", (F.col("__hi") - F.col("__lo")) / F.lit(float(bins)))
-    values = attach_one_row(df.select(F.col(col).alias("__x")).where(F.col("__x").isNotNull()),
-                            stats)
+    values = attach_one_row(counts, stats)
     bin_of = F.least(F.floor((F.col("__x") - F.col("__lo")) / F.col("__width")),
                      F.lit(bins - 1)).cast("int")
-    counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("__c"))
+    per_bin = values.groupBy(bin_of.alias("bin")).agg(F.sum("__w").alias("__c"))
     grid = attach_one_row(df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")),
                           stats)
-    out = grid.join(counts, "bin", "left")
+    out = grid.join(per_bin, "bin", "left")
     return out.select(
         "bin",
         (F.col("__lo") + F.col("bin") * F.col("__width")).alias("lower"),
@@ -60,10 +84,10 @@ def kernel_density(df: DataFrame, col: str, points: int = DENSITY_POINTS,
     ``scaled_count = density * n * (max - min) / bins``, the curve on the
     histogram's count scale.  No rows when fewer than two values or no spread.
     """
-    stats = _range_stats(df, col).where((F.col("__n") >= 2) & (F.col("__sd") > 0))
+    counts = value_counts(df, col)
+    stats = _range_stats(counts).where((F.col("__n") >= 2) & (F.col("__sd") > 0))
     stats = stats.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2))
-    weighted = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__xj"))
-                .agg(F.count(F.lit(1)).alias("__wj")))
+    weighted = counts.select(F.col("__x").alias("__xj"), F.col("__w").alias("__wj"))
     pairs = attach_one_row(weighted, stats).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("__lo0") + F.col("point") * (F.col("__hi0") - F.col("__lo0")) / F.lit(float(points - 1))
