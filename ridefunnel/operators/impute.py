@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridefunnel.functions.scalars import attach_one_row
+from ridefunnel.session import checkpoint_root
 
 # Text values that a CSV reader treats as missing by default (those of pandas'
 # ``read_csv``), matched exactly.  The empty string is one of them.
@@ -77,6 +78,10 @@ def _band_intervals(cleaned: DataFrame, col: str) -> DataFrame:
             .withColumn("__lo", F.col("__hi") - F.col("__n")))
 
 
+# Band tables up to this many rows are broadcast to the draw; each band adds at most two blocks.
+MAX_BROADCAST_BANDS = 100_000
+
+
 def random_imputation(cleaned: DataFrame, col: str = "age_range", key: str = "user_id",
                       seed: int = DEFAULT_SEED, out_col: str | None = None) -> DataFrame:
     """Add ``<col>_imputed``: the known value, or a seeded draw from the known-value distribution.
@@ -84,9 +89,17 @@ def random_imputation(cleaned: DataFrame, col: str = "age_range", key: str = "us
     ``cleaned`` must already have missing values as null (see
     :func:`sentinel_to_null`).  Rows with the same key draw the same band.  With
     no known value at all the imputed value stays null.
+
+    The band table (one row per distinct known value) is checkpointed, so the
+    input is aggregated once; rows are then read in a single pass and matched
+    to the block holding their draw.  Known rows carry no block and keep their
+    value.  The block table is broadcast after its size is checked; an
+    implausibly large one falls back to a shuffle join of the missing rows only.
     """
     out_col = out_col or f"{col}_imputed"
-    bands = _band_intervals(cleaned, col)
+    checkpoint_root(cleaned.sparkSession)
+    bands = _band_intervals(cleaned, col).checkpoint()
+    n_bands = bands.count()
     params = bands.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__total"),
                        F.count(F.lit(1)).alias("__bands"))
     params = params.withColumn(
@@ -95,17 +108,24 @@ def random_imputation(cleaned: DataFrame, col: str = "age_range", key: str = "us
         "__band", "__lo", "__hi",
         F.explode(F.expr("sequence(__lo div __block, (__hi - 1) div __block)")).alias("__blk"))
 
+    def draw(rows: DataFrame) -> DataFrame:
+        rows = attach_one_row(rows, params)
+        return (rows.withColumn("__pos", F.when(F.col(col).isNull() & (F.col("__total") > 0),
+                                                F.pmod(draw_hash(key, seed), F.col("__total"))))
+                .withColumn("__blk", F.expr("__pos div __block")))
+
+    def fill(rows: DataFrame, block_table: DataFrame) -> DataFrame:
+        m, b = draw(rows).alias("m"), block_table.alias("b")
+        cond = ((F.col("m.__blk") == F.col("b.__blk")) & (F.col("m.__pos") >= F.col("b.__lo"))
+                & (F.col("m.__pos") < F.col("b.__hi")))
+        return m.join(b, cond, "left").select(
+            *[F.col(f"m.`{c}`") for c in cleaned.columns],
+            F.coalesce(F.col(f"m.`{col}`"), F.col("b.__band")).alias(out_col))
+
+    if n_bands <= MAX_BROADCAST_BANDS:
+        return fill(cleaned, F.broadcast(blocks))
     known = cleaned.where(F.col(col).isNotNull()).withColumn(out_col, F.col(col))
-    missing = attach_one_row(cleaned.where(F.col(col).isNull()), params)
-    missing = (missing.withColumn("__pos", F.when(F.col("__total") > 0,
-                                                  F.pmod(draw_hash(key, seed), F.col("__total"))))
-               .withColumn("__blk", F.expr("__pos div __block")))
-    m, b = missing.alias("m"), blocks.alias("b")
-    cond = ((F.col("m.__blk") == F.col("b.__blk")) & (F.col("m.__pos") >= F.col("b.__lo"))
-            & (F.col("m.__pos") < F.col("b.__hi")))
-    filled = m.join(b, cond, "left").select(
-        *[F.col(f"m.`{c}`") for c in cleaned.columns], F.col("b.__band").alias(out_col))
-    return known.unionByName(filled)
+    return known.unionByName(fill(cleaned.where(F.col(col).isNull()), blocks))
 
 
 def imputed_value_counts(imputed: DataFrame, col: str = "age_range_imputed") -> DataFrame:
