@@ -99,6 +99,25 @@ def ride_time_quantiles(rides: DataFrame, percentiles=QUANTILES, accuracy: int =
         .orderBy("percentile")
 
 
+def cancellation_by_wait_time(rides: DataFrame) -> DataFrame:
+    """Requests, cancellations and cancellation share by whole minutes from request to acceptance.
+
+    ``wait_minutes`` is null for requests never accepted (or without a request
+    time).  A request counts as cancelled when it has a cancel time, before or
+    after acceptance.  One grouped aggregation, pre-aggregated before the
+    shuffle, so a burst of requests in one minute bucket does not overload a task.
+    """
+    micros = F.expr("timestampdiff(MICROSECOND, request_ts, accept_ts)")
+    wait = F.floor(micros / F.lit(60_000_000)).cast("int")
+    per_bucket = rides.groupBy(wait.alias("wait_minutes")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("cancel_ts").alias("cancelled"))
+    return (per_bucket.select(
+        "wait_minutes", F.col("requests").cast("bigint"), F.col("cancelled").cast("bigint"),
+        (F.col("cancelled") * F.lit(100.0) / F.col("requests")).alias("cancel_pct"))
+        .orderBy(F.asc_nulls_last("wait_minutes")))
+
+
 # Reference SQL.
 HOURLY_DEMAND_SQL = """
 SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count
@@ -133,3 +152,8 @@ r AS (SELECT ROW_NUMBER() OVER (ORDER BY request_count DESC, hour_of_day)::INTEG
 SELECT rank, hour_of_day, request_count,
        request_count / (SELECT COUNT(*) FROM ride_requests)::DOUBLE AS share
 FROM r WHERE rank <= 5 ORDER BY rank"""
+CANCELLATION_BY_WAIT_TIME_SQL = """
+SELECT FLOOR((epoch_us(accept_ts) - epoch_us(request_ts)) / 60000000)::INTEGER AS wait_minutes,
+       COUNT(*) AS requests, COUNT(cancel_ts) AS cancelled,
+       COUNT(cancel_ts) * 100.0 / COUNT(*) AS cancel_pct
+FROM ride_requests GROUP BY 1 ORDER BY 1 NULLS LAST"""

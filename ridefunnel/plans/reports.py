@@ -405,3 +405,8 @@ def repeat_rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ride activity of each signup-week cohort."""
     return retention.repeat_rider_retention(read_table(spark, data_dir, "signups"),
                                             read_table(spark, data_dir, "ride_requests"))
+
+
+def cancellation_by_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation share by minutes waited for acceptance."""
+    return demand.cancellation_by_wait_time(read_table(spark, data_dir, "ride_requests"))
