@@ -5,7 +5,9 @@ out one folder per date (null dates in the default partition).  Writing uses
 dynamic partition overwrite: a full write replaces the whole dataset, and a
 write of a few dates replaces only those dates' folders, which is what an
 incremental refresh needs.  Rows are clustered by the partition column before
-the write so that each task writes to few folders instead of every one.
+the write (a ``rebalance`` hint) so that each task writes to few folders
+instead of every one; adaptive execution splits a partition value holding a
+very large share of the rows across several tasks and merges small ones.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
-        (df.repartition(partition_col)
+        (df.hint("rebalance", partition_col)
          .write.mode("overwrite").partitionBy(partition_col).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

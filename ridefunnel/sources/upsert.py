@@ -35,7 +35,7 @@ def write_dynamic(df: DataFrame, path: str, partition_col: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
