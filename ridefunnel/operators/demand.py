@@ -118,6 +118,28 @@ def cancellation_by_wait_time(rides: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_last("wait_minutes")))
 
 
+WAIT_PERCENTILES = (0.5, 0.9)
+
+
+def acceptance_wait_by_hour(rides: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hour of request: accepted requests and the median and 90th percentile wait in seconds.
+
+    Only requests with both times count; a negative wait (acceptance stamped
+    before the request) is kept as recorded.  Percentiles come from
+    ``percentile_approx``, a mergeable sketch built per task and combined per
+    hour, so no hour's rows are gathered in one place; with ``accuracy`` n the
+    rank error is at most 1/n of the hour's requests.
+    """
+    wait_s = F.expr("timestampdiff(MICROSECOND, request_ts, accept_ts)") / F.lit(1e6)
+    accepted = rides.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull())
+    q = F.percentile_approx(wait_s, list(WAIT_PERCENTILES), accuracy)
+    return (accepted.groupBy(F.hour("request_ts").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("accepted_requests"), q.alias("__q"))
+            .select(F.col("hour_of_day").cast("int"), F.col("accepted_requests").cast("bigint"),
+                    F.col("__q")[0].alias("median_wait_s"), F.col("__q")[1].alias("p90_wait_s"))
+            .orderBy("hour_of_day"))
+
+
 # Reference SQL.
 HOURLY_DEMAND_SQL = """
 SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count

@@ -410,3 +410,8 @@ def repeat_rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_by_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation share by minutes waited for acceptance."""
     return demand.cancellation_by_wait_time(read_table(spark, data_dir, "ride_requests"))
+
+
+def acceptance_wait_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests and wait percentiles per hour of request."""
+    return demand.acceptance_wait_by_hour(read_table(spark, data_dir, "ride_requests"))
