@@ -114,13 +114,30 @@ def test_incremental_refresh_equals_full_build(spark, sf001):
     increment = {n: df.where(is_new[n]) for n, df in full.items()}
     path = new_work_dir(spark, "refresh")
     refresh.publish_funnel_dataset(first, path)
-    untouched_before = set(os.listdir(path))
+    before = _partition_files(path)
+    touched = {f"download_dt={r[0]}" if r[0] is not None else "download_dt=__HIVE_DEFAULT_PARTITION__"
+               for r in refresh.touched_download_dates(full, increment).collect()}
     got = refresh.refresh_funnel_dataset(full, increment, path)
     expected = _rows(reports.funnel_dataset(spark, sf001))
     assert _rows(got) == expected
+    after = _partition_files(path)
+    untouched = set(before) - touched
+    assert untouched, "the split should leave some dates untouched"
+    assert all(after[d] == before[d] for d in untouched)
     again = refresh.refresh_funnel_dataset(full, increment, path)
     assert _rows(again) == expected
-    assert untouched_before <= set(os.listdir(path))
+    assert all(_partition_files(path)[d] == before[d] for d in untouched)
+
+
+def _partition_files(path):
+    """Data files, with their modification times, of every partition folder."""
+    out = {}
+    for name in os.listdir(path):
+        folder = os.path.join(path, name)
+        if name.startswith("download_dt=") and os.path.isdir(folder):
+            out[name] = sorted((f, os.path.getmtime(os.path.join(folder, f)))
+                               for f in os.listdir(folder) if f.endswith(".parquet"))
+    return out
 
 
 def _rows(df):
