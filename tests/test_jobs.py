@@ -142,3 +142,27 @@ def _partition_files(path):
 
 def _rows(df):
     return sorted((tuple(str(v) for v in r) for r in df.collect()))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_age_imputation_job_publishes_profile_and_counts(spark, request, tmp_path, which):
+    from ridefunnel.operators import impute
+    data_dir = request.getfixturevalue(which)
+    out = str(tmp_path / "out")
+    jobs.age_imputation_job(spark, data_dir, out)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "missing_profile")), data_dir,
+                     impute.MISSING_PROFILE_SQL)
+    counts = spark.read.parquet(os.path.join(out, "imputed_value_counts"))
+    assert_same_rows(counts, data_dir, impute.IMPUTED_VALUE_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_review_sentiment_job_publishes_histogram_and_density(spark, request, tmp_path, which):
+    from ridefunnel.operators import sentiment
+    data_dir = request.getfixturevalue(which)
+    out = str(tmp_path / "out")
+    jobs.review_sentiment_job(spark, data_dir, out)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "histogram")), data_dir,
+                     sentiment.SENTIMENT_HISTOGRAM_SQL)
+    assert_same_rows(spark.read.parquet(os.path.join(out, "density")), data_dir,
+                     sentiment.SENTIMENT_DENSITY_SQL)
