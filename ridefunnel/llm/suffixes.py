@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from ridefunnel.llm import exchange, hashing
 
 LENGTH = 50
-SEED_LENGTH = 16
+SEED_LENGTH = 28
+SHARDS_PER_BATCH = 8
 ARRAY_ROWS = 1 << 16
 LAST = np.iinfo(np.int64).max
 SEGMENTS = "shard int, batch int, docs binary, places binary, starts binary, sizes binary, text binary"
@@ -251,11 +252,11 @@ def remove_earlier_text(docs: DataFrame, length: int = LENGTH,
     character.  Texts that are null, empty or shorter than ``length`` stay as
     they are, an empty table gives no rows, and further columns may have any name.
     """
-    if length < 2 * SEED_LENGTH:
-        raise ValueError(f"length must be at least {2 * SEED_LENGTH} bytes")
+    if length <= SEED_LENGTH:
+        raise ValueError(f"length must be more than {SEED_LENGTH} bytes")
     dealt, shards = exchange.in_batches(docs, batch_bytes)
     seeds = exchange.repeated(exchange.per_batch(dealt, _seeds(length, shards), exchange.OFFER))
-    segments = exchange.with_answers(dealt, seeds, _shipping(length, 2 * shards), SEGMENTS)
+    segments = exchange.with_answers(dealt, seeds, _shipping(length, SHARDS_PER_BATCH * shards), SEGMENTS)
     ranges = segments.groupBy("shard").applyInArrow(_scan(length), RANGES)
     schema = T.StructType([dealt.schema["doc"]] + [T.StructField(n, T.LongType())
                                                    for n in ("n_bytes", "n_removed", "n_spans")]

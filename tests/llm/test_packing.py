@@ -48,14 +48,15 @@ def test_every_token_is_placed_once(spark, reference):
         assert sum(n for _, n in places) <= 1024
 
 
-@pytest.mark.parametrize("group_items, excess", [(200_000, 1.01), (500, 1.05)])
+@pytest.mark.parametrize("group_items, excess", [(200_000, 1), (500, 1.03)])
 def test_rounds_fill_sequences(spark, monkeypatch, group_items, excess):
-    """Groups of 500 items are far smaller than those in use and so waste more."""
+    """Compared with best fit over all items at once; groups of 500 items are far smaller than those in use."""
     monkeypatch.setattr(packing, "GROUP_ITEMS", group_items)
     cut = spark.range(6000).select("id", (F.pmod(F.xxhash64("id"), F.lit(1000)) + 1).alias("length"))
     rows = packing.pack(cut).collect()
     assert sorted(r.id for r in rows) == list(range(6000))
-    assert len({r.sequence_id for r in rows}) <= excess * sum(r.length for r in rows) / 1024
+    assert len({r.sequence_id for r in rows}) <= excess * len(
+        set(packing.best_fit(np.array([r.length for r in rows]), 1024)))
 
 
 def test_best_fit_prefers_the_fullest_bin():
