@@ -11,7 +11,7 @@ from ridefunnel.session import new_work_dir
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows written to the shared work folder and read back, which ends their lineage."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

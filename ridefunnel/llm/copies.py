@@ -31,7 +31,8 @@ def digest(chunk: Column) -> Column:
 def _chunks(docs: DataFrame) -> DataFrame:
     """Each document's size and its text without white space, whole and in chunks."""
     bare = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.char_length("text").alias("n_chars"), F.regexp_replace("text", WHITE_SPACE, "").alias("bare"))
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.char_length("text").alias("n_chars"),
+        F.regexp_replace("text", WHITE_SPACE, "").alias("bare"))
     return bare.withColumn("chunks", F.regexp_extract_all("bare", F.lit(CHUNK), F.lit(0)))
 
 
@@ -47,7 +48,8 @@ def find_copies(docs: DataFrame, name: Callable[[Column], Column] = digest) -> D
     Of equal texts the one with the most characters stays, then the one with the
     smallest ``doc_id``; rows without an id come last, and of wholly equal rows one
     stays.  Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
-    ``kept`` and ``text_sha256``, the digest of the text without white space.  Null
+    ``kept``, ``text_sha256``, the digest of the text without white space, and
+    ``text_hash``, which tells rows apart that share an id.  Null
     and blank texts are equal to the empty text.  An empty table gives no rows;
     further columns are not read.
     """
@@ -55,7 +57,7 @@ def find_copies(docs: DataFrame, name: Callable[[Column], Column] = digest) -> D
     if not _names_one_chunk_each(chunks, name):
         name = lambda chunk: chunk
     recipes = new_work_dir(spark, "recipes")
-    chunks.select("doc_id", "n_chars", F.sha2("bare", 256).alias("text_sha256"),
+    chunks.select("doc_id", "text_hash", "n_chars", F.sha2("bare", 256).alias("text_sha256"),
                   F.transform("chunks", name).alias("recipe"),
                   F.monotonically_increasing_id().alias("row")).write.parquet(recipes)
     recipes = spark.read.parquet(recipes)
@@ -63,7 +65,15 @@ def find_copies(docs: DataFrame, name: Callable[[Column], Column] = digest) -> D
     groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), best.alias("best"))
     return recipes.join(groups, "recipe").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "text_hash")
+
+
+def only_kept(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``found`` (``doc_id``, ``text_hash``, ``kept``) keeps, equal ones once."""
+    kept = found.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    own = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    kept = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (own == kept["kept_hash"]))
+    return kept.dropDuplicates(["kept_id", "kept_hash"]).select(*[docs[f"`{c}`"] for c in docs.columns])
 
 
 def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

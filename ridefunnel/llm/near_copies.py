@@ -10,9 +10,11 @@ meet in a table when any two collections agree; at a similarity of exactly 0.75
 that fails for 2 pairs in 10,000, and for far fewer above it.
 
 Documents with equal sets are one class from the start.  In each table a class
-is compared with the first class of its bucket only, which settles a bucket of
-true copies in one pass over its members.  Classes that share a bucket but are
-still in different components are then compared with each other.
+is compared only with the class of its bucket that meets the most others, the
+one nearest to the common text, which settles a bucket of true copies in one
+pass over its members.  Where classes that meet through buckets are then still in
+different components, all of them are compared, block by block, so that no link
+is lost.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefunnel.llm import hashing
+from ridefunnel.llm import exchange, hashing
 from ridefunnel.llm.components import connected, stored
 
 SHINGLE = 5
 PERCENT = 75
 COLLECTIONS, PER_COLLECTION = 14, 2
+BLOCK_CLASSES = 256
+BLOCK_COLUMNS = 20_000
 TABLES = list(combinations(range(COLLECTIONS), 2))
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 2**63, (2, COLLECTIONS * PER_COLLECTION)).astype(np.uint64)
 _MULTIPLIERS[0] |= np.uint64(1)
@@ -75,24 +79,76 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _texts(used: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each class that occurs in ``used``."""
+    wanted = classes.join(used.select("class").distinct(), "class").select(
+        "class", F.col("member.doc_id").alias("id"), F.col("member.text_hash").alias("hash"))
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["hash"]))
+    return texts.select("class", "text")
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of classes whose full shingle sets are similar."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = classes.join(used, "class").select("class", F.col("member.doc_id").alias("id"),
-                                                F.col("member.text_hash").alias("hash"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["hash"]))
-    texts = texts.select("class", "text").repartition("class")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, docs).repartition("class")
     side = lambda c: texts.select(F.col("class").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _similar, "a long, b long")
 
 
+def _ordered(one: str, other: str) -> list:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def _link_block(table: pa.Table) -> pa.Table:
+    """Compares all texts of a block; links each to the first one it is connected with."""
+    sets = list(shingle_sets(table["text"]))
+    sizes = np.array([len(s) for s in sets])
+    owner, flat = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    known, counts = exchange.count_distinct(flat)
+    known = known[counts > 1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, len(known), BLOCK_COLUMNS):
+        part = known[first:first + BLOCK_COLUMNS]
+        at = exchange.is_among(flat, part)
+        holds = np.zeros((len(sets), len(part)), np.float32)
+        holds[owner[at], np.searchsorted(part, flat[at])] = 1
+        common += holds @ holds.T
+    np.fill_diagonal(common, sizes)
+    linked = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
+    label, before = np.arange(len(sets)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.where(linked, label, len(sets)).min(axis=1)
+    classes = table["class"].to_numpy()
+    return pa.table({"a": pa.array(classes), "b": pa.array(classes[label])}).filter(
+        pa.array(label != np.arange(len(sets))))
+
+
+def _compared_in_blocks(clusters: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within the clusters whose classes are not all in one component yet.
+
+    A cluster is dealt into blocks, and every two blocks meet in one task, so a
+    class is sent once for each block and pairs are never rows.
+    """
+    placed = clusters.select(F.col("node").alias("class"), F.col("root").alias("cluster")).join(
+        roots.select(F.col("node").alias("class"), F.col("root").alias("own")), "class", "left").withColumn(
+        "own", F.coalesce("own", "class"))
+    mixed = placed.groupBy("cluster").agg(F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
+    mixed = mixed.filter("low < high").select("cluster", F.ceil(F.col("n") / BLOCK_CLASSES).alias("blocks"))
+    members = placed.join(mixed, "cluster").select(
+        "class", "cluster", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    members = members.select("class", "cluster", *_ordered("block", "other"))
+    return members.join(_texts(members, classes, docs), "class").groupBy("cluster", "a", "b").applyInArrow(
+        _link_block, "a long, b long")
+
+
 def link_near_copies(docs: DataFrame) -> DataFrame:
     """The component of near-duplicates that each document belongs to.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set),
     ``component_id`` (the smallest ``doc_id`` reachable over links, its own
-    included) and ``kept`` (whether it is that document).  A text of fewer than
+    included), ``kept`` (whether it is that document) and ``text_hash``.  A text of fewer than
     five words has its whole word sequence as its only shingle; null and blank
     texts have none and are linked with nothing.  Repeated rows belong together
     and are kept or not alike; a row without an id can link others and takes the
@@ -105,35 +161,25 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
                "digest binary, sketch array<long>"), "signed")
     classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("member"),
-        F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+        F.first("sketch").alias("sketch"))
         .withColumn("class", F.monotonically_increasing_id()), "classes")
 
     firsts, seconds = (F.lit([t[i] for t in TABLES]) for i in (0, 1))
     key = lambda t: F.xxhash64(t, F.col("sketch")[firsts[t]], F.col("sketch")[seconds[t]])
-    entries = classes.select("class", "size", F.explode(
+    entries = classes.select("class", F.explode(
         F.transform(F.sequence(F.lit(0), F.lit(len(TABLES) - 1)), key)).alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = stored(entries.join(buckets.select("key", "hub"), "key"), "shared")
-
-    pairs = stored(shared.filter("class > hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct(),
-                   "pairs")
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(entries.join(buckets, "key"), "shared")
+    company = shared.groupBy("class").agg(F.sum("n").alias("company"))
+    hubs = shared.join(company, "class").groupBy("key").agg(F.max(F.struct("company", "class")).alias("hub"))
+    pairs = shared.join(hubs, "key").filter(F.col("class") != F.col("hub.class"))
+    pairs = stored(pairs.select(*_ordered("class", "hub.class")).distinct(), "pairs")
     links = stored(_confirmed(pairs, classes, docs), "links")
     roots = connected(links)
 
-    placed = shared.join(roots, shared["class"] == roots["node"], "left").select(
-        "key", "class", "size", F.coalesce("root", "class").alias("root"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_ = stored(placed.join(mixed.select("key"), "key"), "open")
-    one, other = (open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "root")]) for s in "ab")
-    rest = one.join(other, "key").filter(
-        (F.col("root_a") > F.col("root_b"))
-        & (100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")))
-    rest = rest.select(F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct()
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = stored(_confirmed(rest, classes, docs), "links")
-        if not more.isEmpty():
-            roots = connected(links.union(more))
+    more = stored(_compared_in_blocks(connected(pairs), roots, classes, docs), "links")
+    if not more.isEmpty():
+        roots = connected(links.union(more))
 
     rooted = classes.join(roots, classes["class"] == roots["node"], "left").select(
         "digest", F.coalesce("root", "class").alias("root"), F.col("member.doc_id").alias("first_id"))
@@ -141,7 +187,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     found = signed.join(rooted.join(least, "root").select("digest", "component_id"), "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        component.eqNullSafe(F.col("doc_id")).alias("kept"))
+                        component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash")
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
