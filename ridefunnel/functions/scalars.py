@@ -11,12 +11,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY = "__one_row_key"
 
 
+def elapsed_micros(start: str, end: str) -> Column:
+    """Microseconds from one timestamp column to another, the same in every session time zone.
+
+    The columns carry no zone, so they are subtracted as they are;
+    ``timestampdiff`` would place them in the session's zone and miscount spans
+    over a clock change.
+    """
+    seconds = (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def merge_one_row(*frames: DataFrame) -> DataFrame:
     """Merge one-row frames with distinct column names into a single row."""
     cols = [c for f in frames for c in f.columns]

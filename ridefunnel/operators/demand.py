@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridefunnel.functions.scalars import elapsed_micros
 from ridefunnel.functions.ratios import exact_rate
 from ridefunnel.operators.metrics import ride_micros
 
@@ -100,14 +101,15 @@ def ride_time_quantiles(rides: DataFrame, percentiles=QUANTILES, accuracy: int =
 
 
 def cancellation_by_wait_time(rides: DataFrame) -> DataFrame:
-    """Requests, cancellations and cancellation share by whole minutes from request to acceptance.
+    """Requests, cancellations and cancellation share by whole minutes a rider waited.
 
-    ``wait_minutes`` is null for requests never accepted (or without a request
-    time).  A request counts as cancelled when it has a cancel time, before or
+    The wait ends when a driver accepts or, if none did, when the request is
+    cancelled; ``wait_minutes`` is null for requests that neither happened to.  A request counts as cancelled when it has a cancel time, before or
     after acceptance.  One grouped aggregation, pre-aggregated before the
     shuffle, so a burst of requests in one minute bucket does not overload a task.
     """
-    micros = F.expr("timestampdiff(MICROSECOND, request_ts, accept_ts)")
+    rides = rides.withColumn("answer_ts", F.coalesce("accept_ts", "cancel_ts"))
+    micros = elapsed_micros("request_ts", "answer_ts")
     wait = F.floor(micros / F.lit(60_000_000)).cast("int")
     per_bucket = rides.groupBy(wait.alias("wait_minutes")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -130,7 +132,7 @@ def acceptance_wait_by_hour(rides: DataFrame, accuracy: int = 10000) -> DataFram
     hour, so no hour's rows are gathered in one place; with ``accuracy`` n the
     rank error is at most 1/n of the hour's requests.
     """
-    wait_s = F.expr("timestampdiff(MICROSECOND, request_ts, accept_ts)") / F.lit(1e6)
+    wait_s = elapsed_micros("request_ts", "accept_ts") / F.lit(1e6)
     accepted = rides.where(F.col("request_ts").isNotNull() & F.col("accept_ts").isNotNull())
     q = F.percentile_approx(wait_s, list(WAIT_PERCENTILES), accuracy)
     return (accepted.groupBy(F.hour("request_ts").alias("hour_of_day"))
@@ -175,7 +177,7 @@ SELECT rank, hour_of_day, request_count,
        request_count / (SELECT COUNT(*) FROM ride_requests)::DOUBLE AS share
 FROM r WHERE rank <= 5 ORDER BY rank"""
 CANCELLATION_BY_WAIT_TIME_SQL = """
-SELECT FLOOR((epoch_us(accept_ts) - epoch_us(request_ts)) / 60000000)::INTEGER AS wait_minutes,
+SELECT FLOOR((epoch_us(COALESCE(accept_ts, cancel_ts)) - epoch_us(request_ts)) / 60000000)::INTEGER AS wait_minutes,
        COUNT(*) AS requests, COUNT(cancel_ts) AS cancelled,
        COUNT(cancel_ts) * 100.0 / COUNT(*) AS cancel_pct
 FROM ride_requests GROUP BY 1 ORDER BY 1 NULLS LAST"""

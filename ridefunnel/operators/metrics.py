@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from ridefunnel.functions.ratios import (cents, exact_money, exact_rate, prefix_label,
                                          suffix_label)
-from ridefunnel.functions.scalars import merge_one_row
+from ridefunnel.functions.scalars import elapsed_micros, merge_one_row
 
 APPROVED = "Approved"
 
 
 def ride_micros(rides: DataFrame) -> "F.Column":
     """Trip time in microseconds, null unless both pickup and drop-off exist."""
-    return F.expr("timestampdiff(MICROSECOND, pickup_ts, dropoff_ts)")
+    return elapsed_micros("pickup_ts", "dropoff_ts")
 
 
 def download_count(downloads: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridefunnel.sources.tables import SCHEMAS
 from ridefunnel.sources.upsert import merge_partitions
 
 RIDE_COLUMNS = ("ride_id", "user_id", "request_ts", "accept_ts", "pickup_ts", "dropoff_ts",
@@ -41,7 +42,7 @@ def _bucket(buckets: int) -> "F.Column":
 
 def read_ride_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the ride table at ``path``."""
-    return spark.read.parquet(path).select(*RIDE_COLUMNS)
+    return spark.read.schema(SCHEMAS["ride_requests"]).parquet(path).select(*RIDE_COLUMNS)
 
 
 def upsert_rides(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -33,6 +33,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -69,4 +71,5 @@ def write_csv_table(df: DataFrame, path: str) -> None:
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

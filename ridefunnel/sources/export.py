@@ -24,15 +24,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     otherwise only the partitions present in ``df`` are replaced and the
     others are kept.
     """
-    spark = df.sparkSession
-    mode = "static" if replace_all else "dynamic"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    try:
-        (df.hint("rebalance", partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

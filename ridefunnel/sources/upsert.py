@@ -1,8 +1,8 @@
 """Merge new rows into a partitioned Parquet table, rewriting only the partitions they touch.
 
 The caller supplies ``combine(old, new)``, which returns the merged rows of the
-touched partitions.  Old rows are read with a semi-join on the touched
-partition values, so Parquet partition pruning skips the rest of the table.
+touched partitions.  Old rows are selected by a null-safe semi-join on the
+touched partition values.
 The merged rows are checkpointed into the shared checkpoint folder before the
 write, because the write replaces the files they were read from; the write
 then uses dynamic partition overwrite, so untouched partitions keep their
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridefunnel.session import checkpoint_root
 
@@ -31,13 +32,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def write_dynamic(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions of ``path`` present in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def merge_partitions(new: DataFrame, path: str, partition_col: str,
@@ -52,8 +48,9 @@ def merge_partitions(new: DataFrame, path: str, partition_col: str,
     checkpoint_root(spark)
     cols = new.columns
     if table_exists(spark, path):
-        touched = new.select(partition_col).distinct()
-        old = spark.read.parquet(path).join(touched, partition_col, "left_semi").select(*cols)
+        touched = new.select(F.col(partition_col).alias("touched")).distinct()
+        old = spark.read.schema(new.schema).parquet(path)
+        old = old.join(touched, old[partition_col].eqNullSafe(touched["touched"]), "left_semi").select(*cols)
     else:
         old = spark.createDataFrame([], new.schema)
     merged = combine(old, new).select(*cols).checkpoint()

@@ -21,5 +21,5 @@ def test_sub_second_and_negative_waits(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["ride_requests"]).write.parquet(path)
     got = demand.cancellation_by_wait_time(spark.read.parquet(path))
     assert [(r["wait_minutes"], r["requests"], r["cancelled"]) for r in got.collect()] == \
-        [(-1, 1, 0), (0, 2, 1), (None, 1, 1)]
+        [(-1, 1, 0), (0, 2, 1), (8, 1, 1)]
     assert_same_rows(got, data_dir, demand.CANCELLATION_BY_WAIT_TIME_SQL)
