@@ -20,7 +20,10 @@ score never depends on summation order.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +69,30 @@ class Lexicon:
         return cls(pol, inten, frozenset(neg))
 
     @classmethod
-    def load(cls, lexicon: DataFrame, max_words: int) -> "Lexicon | None":
-        """Fetch a word list of at most ``max_words`` rows; ``None`` when it is larger."""
-        rows = lexicon.select("word", "role", "weight").limit(max_words + 1).collect()
-        if len(rows) > max_words:
-            return None
-        return cls.from_rows(rows)
+    def load(cls, lexicon: DataFrame) -> "Lexicon":
+        """Fetch a word list, a dictionary whose size does not depend on the reviews."""
+        return cls.from_rows(lexicon.select("word", "role", "weight").collect())
 
 
-def _int_map(values: dict[str, int]) -> Column:
-    if not values:
-        return F.expr("cast(map() as map<string,int>)")
-    pairs = []
-    for k in sorted(values):
-        pairs += [F.lit(k), F.lit(int(values[k]))]
-    return F.create_map(*pairs)
+def _lookup(values: dict[str, int]) -> Callable[[Column], Column]:
+    """The value of a token, null when it is not listed.
+
+    Spark searches a literal map entry by entry.  The words are therefore dealt
+    into many small maps by their checksum, and a token is searched only in its
+    own, so a long list costs no more per token than a short one.  Words that no
+    token can equal are left out.
+    """
+    words = {w: v for w, v in values.items() if re.fullmatch(TOKEN_PATTERN, w)}
+    parts = [[] for _ in range(len(words) // 2 + 1)]
+    for word in sorted(words):
+        parts[crc32(word.encode()) % len(parts)].append(f"{word}:{words[word]}")
+    maps = F.array(*[F.str_to_map(F.lit(",".join(part))) for part in parts])
+
+    def find(token: Column) -> Column:
+        part = F.get(maps, (F.crc32(token.cast("binary")) % len(parts)).cast("int"))
+        return F.try_element_at(part, token).cast("int")
+
+    return find
 
 
 def _with_predecessors(token_array: Column) -> Column:
@@ -99,19 +111,18 @@ def _with_predecessors(token_array: Column) -> Column:
 
 def polarity_score(token_array: Column, lexicon: Lexicon) -> Column:
     """Mean hit value of a token array, as a non-null double in [-1, 1]."""
-    pol = _int_map(lexicon.polarity)
-    inten = _int_map(lexicon.intensifiers)
-    neg = _int_map({w: 1 for w in lexicon.negators})
+    polarity, intensifier = _lookup(lexicon.polarity), _lookup(lexicon.intensifiers)
+    negator = _lookup({w: 1 for w in lexicon.negators})
 
     def hit(x: Column) -> Column:
-        p = F.try_element_at(pol, x["w"])
-        factor = F.try_element_at(inten, x["p1"])
+        p = polarity(x["w"])
+        factor = intensifier(x["p1"])
         plain = p.cast("long") * F.lit(UNITS // 100)
         boosted = F.least(F.greatest(p.cast("long") * factor * F.lit(UNITS // 1000), F.lit(-UNITS)),
                           F.lit(UNITS))
         base = F.when(factor.isNotNull(), boosted).otherwise(plain)
-        negated = (F.try_element_at(neg, x["p1"]).isNotNull()
-                   | (factor.isNotNull() & F.try_element_at(neg, x["p2"]).isNotNull()))
+        negated = (negator(x["p1"]).isNotNull()
+                   | (factor.isNotNull() & negator(x["p2"]).isNotNull()))
         return F.when(p.isNotNull(), F.when(negated, -(base / 2).cast("long")).otherwise(base))
 
     start = F.struct(F.lit(0).cast("long").alias("s"), F.lit(0).cast("long").alias("n"))

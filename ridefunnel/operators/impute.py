@@ -9,8 +9,8 @@ binary text order to lay out the intervals.
 The lookup of the band for a draw is an equi-join: the range ``[0, N)`` is cut
 into blocks of ``ceil(N / C)`` positions (``C`` bands), each band is listed
 for the blocks it overlaps (at most ``2C`` rows in all) and a row joins the
-bands of its block.  The band table is tiny, so adaptive execution broadcasts
-it; the rows being filled are never sorted or collected.
+bands of its block.  The blocks are written first, so Spark knows their size
+and chooses how to join them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridefunnel.functions.scalars import attach_one_row
-from ridefunnel.session import checkpoint_root
+from ridefunnel.session import checkpoint_root, new_work_dir
 
 # Text values that a CSV reader treats as missing by default (those of pandas'
 # ``read_csv``), matched exactly.  The empty string is one of them.
@@ -78,10 +78,6 @@ def _band_intervals(cleaned: DataFrame, col: str) -> DataFrame:
             .withColumn("__lo", F.col("__hi") - F.col("__n")))
 
 
-# Band tables up to this many rows are broadcast to the draw; each band adds at most two blocks.
-MAX_BROADCAST_BANDS = 100_000
-
-
 def random_imputation(cleaned: DataFrame, col: str = "age_range", key: str = "user_id",
                       seed: int = DEFAULT_SEED, out_col: str | None = None) -> DataFrame:
     """Add ``<col>_imputed``: the known value, or a seeded draw from the known-value distribution.
@@ -92,40 +88,31 @@ def random_imputation(cleaned: DataFrame, col: str = "age_range", key: str = "us
 
     The band table (one row per distinct known value) is checkpointed, so the
     input is aggregated once; rows are then read in a single pass and matched
-    to the block holding their draw.  Known rows carry no block and keep their
-    value.  The block table is broadcast after its size is checked; an
-    implausibly large one falls back to a shuffle join of the missing rows only.
+    to the block holding their draw.  Known rows get a block of their own below
+    zero, which no band has, and keep their value.
     """
-    out_col = out_col or f"{col}_imputed"
-    checkpoint_root(cleaned.sparkSession)
+    out_col, spark = out_col or f"{col}_imputed", cleaned.sparkSession
+    checkpoint_root(spark)
     bands = _band_intervals(cleaned, col).checkpoint()
-    n_bands = bands.count()
     params = bands.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__total"),
                        F.count(F.lit(1)).alias("__bands"))
     params = params.withColumn(
         "__block", F.expr("greatest(1, (__total + greatest(__bands, 1) - 1) div greatest(__bands, 1))"))
-    blocks = attach_one_row(bands, params.select("__block")).select(
+    path = new_work_dir(spark, "bands")
+    attach_one_row(bands, params.select("__block")).select(
         "__band", "__lo", "__hi",
-        F.explode(F.expr("sequence(__lo div __block, (__hi - 1) div __block)")).alias("__blk"))
-
-    def draw(rows: DataFrame) -> DataFrame:
-        rows = attach_one_row(rows, params)
-        return (rows.withColumn("__pos", F.when(F.col(col).isNull() & (F.col("__total") > 0),
-                                                F.pmod(draw_hash(key, seed), F.col("__total"))))
-                .withColumn("__blk", F.expr("__pos div __block")))
-
-    def fill(rows: DataFrame, block_table: DataFrame) -> DataFrame:
-        m, b = draw(rows).alias("m"), block_table.alias("b")
-        cond = ((F.col("m.__blk") == F.col("b.__blk")) & (F.col("m.__pos") >= F.col("b.__lo"))
-                & (F.col("m.__pos") < F.col("b.__hi")))
-        return m.join(b, cond, "left").select(
-            *[F.col(f"m.`{c}`") for c in cleaned.columns],
-            F.coalesce(F.col(f"m.`{col}`"), F.col("b.__band")).alias(out_col))
-
-    if n_bands <= MAX_BROADCAST_BANDS:
-        return fill(cleaned, F.broadcast(blocks))
-    known = cleaned.where(F.col(col).isNotNull()).withColumn(out_col, F.col(col))
-    return known.unionByName(fill(cleaned.where(F.col(col).isNull()), blocks))
+        F.explode(F.expr("sequence(__lo div __block, (__hi - 1) div __block)")).alias("__blk")).write.parquet(path)
+
+    rows = attach_one_row(cleaned, params).withColumn("__pos", F.when(
+        F.col(col).isNull() & (F.col("__total") > 0), F.pmod(draw_hash(key, seed), F.col("__total"))))
+    m = rows.withColumn("__blk", F.coalesce(
+        F.expr("__pos div __block"), -1 - F.pmod(F.xxhash64(key), F.lit(2**31)))).alias("m")
+    b = spark.read.parquet(path).alias("b")
+    cond = ((F.col("m.__blk") == F.col("b.__blk")) & (F.col("m.__pos") >= F.col("b.__lo"))
+            & (F.col("m.__pos") < F.col("b.__hi")))
+    return m.join(b, cond, "left").select(
+        *[F.col(f"m.`{c}`") for c in cleaned.columns],
+        F.coalesce(F.col(f"m.`{col}`"), F.col("b.__band")).alias(out_col))
 
 
 def imputed_value_counts(imputed: DataFrame, col: str = "age_range_imputed") -> DataFrame:

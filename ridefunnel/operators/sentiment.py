@@ -4,22 +4,17 @@ A review's score depends only on its own text, so scoring is a per-row
 expression: tokens are extracted with a regular expression and looked up in
 maps built from the word list, all inside the JVM.  No shuffle, UDF or Python
 worker is involved, and the same expression serves batch and streaming
-queries.  The word list is fetched once and checked against a size bound;
-a larger list is scored with a join of tokens against it instead.
+queries.  The word list is a dictionary and is fetched once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridefunnel.functions.text import (INTENSIFIER, NEGATOR, POLARITY, TOKEN_PATTERN, UNITS,
-                                       Lexicon, normalized_text, polarity_score, tokens)
+from ridefunnel.functions.text import Lexicon, polarity_score, tokens
 from ridefunnel.operators.distribution import histogram_sql, kernel_density_sql
 
-# Word lists up to this size become literal maps inside the scoring expression.
-MAX_LITERAL_WORDS = 50_000
-
 
 class MissingColumnError(ValueError):
     """The input has no column holding the review text."""
@@ -40,43 +35,12 @@ def score_with_lexicon(df: DataFrame, lexicon: Lexicon, text_col: str = "review"
         .drop("__tokens")
 
 
-def _score_by_join(df: DataFrame, lexicon_df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Score each distinct text by joining its tokens to the word list (for large word lists)."""
-    norm = df.withColumn("__text", normalized_text(F.col(text_col)))
-    texts = norm.select("__text").distinct()
-    tok = texts.select("__text", F.posexplode(
-        F.regexp_extract_all("__text", F.lit(TOKEN_PATTERN), 0)).alias("__pos", "__tok"))
-    lex = lexicon_df.select(F.col("word").alias("__tok"), "role", "weight")
-    t = tok.join(lex, "__tok", "left")
-    w = Window.partitionBy("__text").orderBy("__pos")
-    t = (t.withColumn("__r1", F.lag("role", 1).over(w))
-         .withColumn("__w1", F.lag("weight", 1).over(w))
-         .withColumn("__r2", F.lag("role", 2).over(w)))
-    hits = t.where((F.col("role") == POLARITY) & F.col("weight").isNotNull())
-    factor = F.when((F.col("__r1") == INTENSIFIER), F.col("__w1"))
-    p = F.col("weight").cast("long")
-    boosted = F.least(F.greatest(p * factor * F.lit(UNITS // 1000), F.lit(-UNITS)), F.lit(UNITS))
-    base = F.when(factor.isNotNull(), boosted).otherwise(p * F.lit(UNITS // 100))
-    negated = ((F.col("__r1") == NEGATOR)
-               | (factor.isNotNull() & (F.col("__r2") == NEGATOR))).eqNullSafe(True)
-    units = F.when(negated, -(base / 2).cast("long")).otherwise(base)
-    per_text = hits.groupBy("__text").agg(F.sum(units).alias("__s"), F.count(F.lit(1)).alias("__n"))
-    scores = texts.join(per_text, "__text", "left").select(
-        "__text", F.when(F.coalesce("__n", F.lit(0)) == 0, F.lit(0.0))
-        .otherwise(F.col("__s").cast("double") / (F.col("__n").cast("double") * float(UNITS)))
-        .alias(out_col))
-    return norm.join(scores, "__text", "left").drop("__text")
-
-
 def score_reviews(df: DataFrame, lexicon_df: DataFrame, text_col: str = "review",
-                  out_col: str = "sentiment", max_literal_words: int = MAX_LITERAL_WORDS) -> DataFrame:
+                  out_col: str = "sentiment") -> DataFrame:
     """Add the polarity score of every row's text; rows, repeated ones included, are kept."""
     if text_col not in df.columns:
         raise MissingColumnError(f"the input has no column named {text_col}")
-    lexicon = Lexicon.load(lexicon_df, max_literal_words)
-    if lexicon is not None:
-        return score_with_lexicon(df, lexicon, text_col, out_col)
-    return _score_by_join(df, lexicon_df, text_col, out_col)
+    return score_with_lexicon(df, Lexicon.load(lexicon_df), text_col, out_col)
 
 
 def sentiment_vs_rating(scored: DataFrame, col: str = "sentiment") -> DataFrame:

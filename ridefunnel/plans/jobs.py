@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridefunnel.operators import dataset, distribution, impute, sentiment
 from ridefunnel.sources.export import read_partitioned, write_partitioned
-from ridefunnel.sources.tables import REQUIRED, FunnelTables, conform, read_table, table_path
+from ridefunnel.sources.tables import FunnelTables, check_columns, conform, read_table, table_path
 
 FUNNEL_INPUTS = ("app_downloads", "signups", "ride_requests", "payments", "reviews")
 
@@ -45,7 +45,7 @@ def funnel_dashboard_export(spark: SparkSession, input_dir: str, output_dir: str
     The dataset is written to ``output_dir`` (one folder per download date,
     earlier content replaced) and the published rows are returned as read back.
     """
-    t = FunnelTables.load(spark, input_dir, with_lexicon=False)
+    t = FunnelTables(spark, input_dir)
     payload = dataset.funnel_dataset(t.app_downloads, t.signups, t.ride_requests, t.payments,
                                      t.reviews, ordered=False)
     write_partitioned(payload, output_dir, "download_dt")
@@ -107,23 +107,21 @@ def review_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str) -
 def funnel_tables_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Validate the five raw tables, write clean copies and set aside unusable rows.
 
-    Each table must carry its required columns with usable types, else
+    Each table must carry its required columns with their declared types, else
     :class:`~ridefunnel.sources.tables.SchemaError` names the column; extra
     columns are kept.  Rows whose identity column is null go to
     ``quarantine/<table>``; every other row, repeated ones included, goes to
     ``clean/<table>``.  Returns one row of counts per table.
     """
-    conformed = {}
-    for name in FUNNEL_INPUTS:
-        raw = spark.read.parquet(table_path(input_dir, name))
-        conformed[name] = conform(raw, name, keep_extra=True, required=REQUIRED[name])
+    tables = {name: spark.read.parquet(table_path(input_dir, name)) for name in FUNNEL_INPUTS}
+    for name, df in tables.items():
+        check_columns(df, name)
     counts = []
-    for name, df in conformed.items():
+    for name, df in tables.items():
         ident = F.col(IDENTITY_COLUMNS[name])
         clean = _write_parquet(df.where(ident.isNotNull()), os.path.join(output_dir, "clean", name))
         bad = _write_parquet(df.where(ident.isNull()), os.path.join(output_dir, "quarantine", name))
-        counts.append((name, spark.read.parquet(table_path(input_dir, name)).count(),
-                       clean.count(), bad.count()))
+        counts.append((name, df.count(), clean.count(), bad.count()))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 

@@ -10,11 +10,11 @@ rows can change and recomputes those dates in full, over all rows:
 * a new ride or review changes the dates of its user's downloads;
 * a new charge changes the dates of its ride's user's downloads.
 
-Only the downloads of touched dates, and the signups, rides, charges and
-reviews of their users, enter the recomputation, and only those dates'
-partitions are rewritten (dynamic partition overwrite).  Untouched dates keep
-their files.  The recomputation is deterministic, so a refresh interrupted and
-run again with the same rows leaves the same table.
+Only the downloads of touched dates enter the recomputation, where rides and
+reviews are reduced to one row per user before they meet them, and only those
+dates' partitions are rewritten (dynamic partition overwrite).  Untouched dates
+keep their files.  The recomputation is deterministic, so a refresh interrupted
+and run again with the same rows leaves the same table.
 """
 
 from __future__ import annotations
@@ -56,15 +56,7 @@ def recompute_dates(full: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
     # Null-safe, so downloads without a time are refreshed when the null date is touched.
     in_dates = d.alias("d").join(dates.alias("t"), F.col("d.__dt").eqNullSafe(F.col("t.download_dt")),
                                  "left_semi").drop("__dt")
-    keys = in_dates.select("app_download_key")
-    users = (full["signups"].join(keys.withColumnRenamed("app_download_key", "session_id"),
-                                  "session_id", "left_semi")
-             .where(F.col("user_id").isNotNull()).select("user_id").distinct())
-    signups = full["signups"].join(users, "user_id", "left_semi")
-    rides = full["ride_requests"].join(users, "user_id", "left_semi")
-    reviews = full["reviews"].join(users, "user_id", "left_semi")
-    payments = full["payments"].join(rides.select("ride_id"), "ride_id", "left_semi")
-    return dataset.funnel_dataset(in_dates, signups, rides, payments, reviews, ordered=False)
+    return dataset.funnel_dataset(in_dates, *[full[name] for name in TABLES[1:]], ordered=False)
 
 
 def refresh_funnel_dataset(full: dict[str, DataFrame], increment: dict[str, DataFrame],

@@ -20,7 +20,7 @@ from ridefunnel.sources.tables import FunnelTables, read_table, table_path, tabl
 
 
 def _t(spark: SparkSession, data_dir: str) -> FunnelTables:
-    return FunnelTables.load(spark, data_dir)
+    return FunnelTables(spark, data_dir)
 
 
 def _rides(spark, data_dir) -> DataFrame:

@@ -95,18 +95,16 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(stored, _WIDENINGS.get(type(declared), ()))
 
 
-def conform(df: DataFrame, name: str, keep_extra: bool = False,
-            required: tuple[str, ...] | None = None) -> DataFrame:
+def conform(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of table ``name`` and cast it.
 
     Raises :class:`SchemaError` naming the first missing or mistyped column.
     Declared columns that are optional and absent are added as typed nulls.
-    With ``keep_extra`` other stored columns follow the declared ones unchanged.
+    Other stored columns are dropped.
     """
     schema = SCHEMAS[name]
     stored = {f.name: f.dataType for f in df.schema.fields}
-    needed = REQUIRED[name] if required is None else required
-    for col in needed:
+    for col in REQUIRED[name]:
         if col not in stored:
             raise SchemaError(f"table {name} has no column {col}")
     cols = []
@@ -122,52 +120,44 @@ def conform(df: DataFrame, name: str, keep_extra: bool = False,
         if stored[field.name] != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
-    if keep_extra:
-        declared = {f.name for f in schema.fields}
-        cols += [F.col(c) for c in df.columns if c not in declared]
     return df.select(*cols)
 
 
+def check_columns(df: DataFrame, name: str) -> None:
+    """Raise :class:`SchemaError` unless ``df`` has the required columns of a table with exactly their types.
+
+    A timestamp may be stored with or without a zone.
+    """
+    for col in REQUIRED[name]:
+        if col not in df.columns:
+            raise SchemaError(f"table {name} has no column {col}")
+        stored, declared = df.schema[col].dataType, SCHEMAS[name][col].dataType
+        if stored != declared and not (declared == TS and stored == T.TimestampType()):
+            raise SchemaError(f"table {name} column {col} is {stored.simpleString()}, "
+                              f"expected {declared.simpleString()}")
+
+
 def table_path(location: str, name: str) -> str:
     """Where table ``name`` lives under ``location``: ``<location>/<name>.parquet``."""
     return os.path.join(location, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, location: str, name: str,
-               keep_extra: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read table ``name`` from ``location`` under its declared schema."""
-    return conform(spark.read.parquet(table_path(location, name)), name, keep_extra)
+    return conform(spark.read.parquet(table_path(location, name)), name)
 
 
 @dataclass(frozen=True)
 class FunnelTables:
-    """The six funnel tables, each already conformed to its declared schema."""
-
-    app_downloads: DataFrame
-    signups: DataFrame
-    ride_requests: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    review_lexicon: DataFrame | None = None
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str, with_lexicon: bool = True) -> "FunnelTables":
-        return cls(
-            app_downloads=read_table(spark, location, "app_downloads"),
-            signups=read_table(spark, location, "signups"),
-            ride_requests=read_table(spark, location, "ride_requests"),
-            payments=read_table(spark, location, "payments"),
-            reviews=read_table(spark, location, "reviews"),
-            review_lexicon=read_table(spark, location, "review_lexicon") if with_lexicon else None,
-        )
-
-    def as_dict(self) -> dict[str, DataFrame]:
-        out = {"app_downloads": self.app_downloads, "signups": self.signups,
-               "ride_requests": self.ride_requests, "payments": self.payments,
-               "reviews": self.reviews}
-        if self.review_lexicon is not None:
-            out["review_lexicon"] = self.review_lexicon
-        return out
+    """The funnel tables of a folder; each is read under its declared schema when it is asked for."""
+
+    spark: SparkSession
+    location: str
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        return read_table(self.spark, self.location, name)
 
 
 def table_scan(df: DataFrame, name: str) -> DataFrame:

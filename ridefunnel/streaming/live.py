@@ -115,10 +115,12 @@ def read_approved_revenue(spark: SparkSession, sink: str) -> DataFrame:
 def live_funnel_stream(downloads: DataFrame, signups: DataFrame, rides: DataFrame,
                        reviews: DataFrame, sink: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
-    """First appearances of each (step, id); counting them per step gives exact distinct counts.
+    """The ids seen at each step; counting distinct ones per step gives exact counts.
 
-    Streaming deduplication keeps every id seen in state, so a repeated or
-    late row adds nothing beyond its first appearance.
+    Rows are grouped by (step, id), which Spark reduces before the shuffle, so a
+    very active account sends one row from each task and not one for each ride.
+    A batch appends the ids that it saw, and one seen in several batches is
+    counted once when the table is read.
     """
     d = downloads.select(F.lit(FIVE_STEPS[0]).alias("step"),
                          F.col("app_download_key").cast("string").alias("id"))
@@ -128,26 +130,26 @@ def live_funnel_stream(downloads: DataFrame, signups: DataFrame, rides: DataFram
         F.struct(F.when(F.col("dropoff_ts").isNotNull(), F.lit(FIVE_STEPS[3])).alias("step"),
                  F.col("user_id").cast("string").alias("id")))).alias("e")).select("e.*")
     v = reviews.select(F.lit(FIVE_STEPS[4]).alias("step"), F.col("user_id").cast("string").alias("id"))
-    firsts = (d.unionByName(s).unionByName(r).unionByName(v)
-              .where(F.col("step").isNotNull() & F.col("id").isNotNull())
-              .dropDuplicates(["step", "id"]))
+    seen = (d.unionByName(s).unionByName(r).unionByName(v)
+            .where(F.col("step").isNotNull() & F.col("id").isNotNull())
+            .groupBy("step", "id").agg(F.count(F.lit(1)).alias("rows")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        batch.select("step", "id").write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
-    writer = firsts.writeStream.outputMode("append").foreachBatch(publish)
+    writer = seen.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
 def read_live_funnel(spark: SparkSession, sink: str) -> DataFrame:
     steps = spark.createDataFrame([(i, s) for i, s in enumerate(FIVE_STEPS)], "rank int, step string")
     try:
-        firsts = spark.read.parquet(sink).select("step", "id")
+        seen = spark.read.parquet(sink).select("step", "id")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        firsts = spark.createDataFrame([], "step string, id string")
-    counts = firsts.groupBy("step").agg(F.count(F.lit(1)).alias("count"))
+        seen = spark.createDataFrame([], "step string, id string")
+    counts = seen.groupBy("step").agg(F.count_distinct("id").alias("count"))
     return (steps.join(counts, "step", "left")
             .select("step", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "rank")
             .orderBy("rank").drop("rank"))
@@ -163,13 +165,10 @@ def review_sentiment_stream(reviews: DataFrame, lexicon_df: DataFrame, sink: str
     scored on its own.  The word list is loaded once; a batch replayed after a
     failure rewrites its own folder with the same rows.
     """
-    lexicon = Lexicon.load(lexicon_df, sentiment.MAX_LITERAL_WORDS)
+    lexicon = Lexicon.load(lexicon_df)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if lexicon is not None:
-            scored = sentiment.score_with_lexicon(batch, lexicon)
-        else:
-            scored = sentiment.score_reviews(batch, lexicon_df)
+        scored = sentiment.score_with_lexicon(batch, lexicon)
         (scored.select("review_id", "ride_id", "user_id", "rating", "sentiment")
          .write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}")))
 
