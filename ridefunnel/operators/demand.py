@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridefunnel.functions.medians import with_median
 from ridefunnel.functions.scalars import elapsed_micros
 from ridefunnel.functions.ratios import exact_rate
 from ridefunnel.operators.metrics import ride_micros
+from ridefunnel.operators.snapshot import fold_snapshots
+from ridefunnel.operators.users import user_platforms
 
 # Parts of the day and their labels: each hour takes the first label whose
 # upper hour it does not exceed; later hours and a missing hour fall into the
@@ -104,8 +107,9 @@ def cancellation_by_wait_time(rides: DataFrame) -> DataFrame:
     """Requests, cancellations and cancellation share by whole minutes a rider waited.
 
     The wait ends when a driver accepts or, if none did, when the request is
-    cancelled; ``wait_minutes`` is null for requests that neither happened to.  A request counts as cancelled when it has a cancel time, before or
-    after acceptance.  One grouped aggregation, pre-aggregated before the
+    cancelled; ``wait_minutes`` is null for requests that neither happened to.  A
+    request counts as cancelled when it has a cancel time, before or after
+    acceptance.  One grouped aggregation, pre-aggregated before the
     shuffle, so a burst of requests in one minute bucket does not overload a task.
     """
     rides = rides.withColumn("answer_ts", F.coalesce("accept_ts", "cancel_ts"))
@@ -142,7 +146,72 @@ def acceptance_wait_by_hour(rides: DataFrame, accuracy: int = 10000) -> DataFram
             .orderBy("hour_of_day"))
 
 
+def weekday_hour_demand(rides: DataFrame) -> DataFrame:
+    """Request rows per weekday (1 is Monday) and hour, and their mean over the dates with that weekday.
+
+    Dates run from the first to the last request, those without any included.
+    Requests without a time have a row of their own.
+    """
+    day = F.to_date("request_ts")
+    slots = rides.groupBy((F.weekday(day) + 1).alias("weekday"), F.hour("request_ts").alias("hour_of_day")).agg(
+        F.count("*").alias("request_count"), F.min(day).alias("first"), F.max(day).alias("last"))
+    # At most 169 rows are left for this window.
+    since_monday = lambda d: F.datediff(d.over(Window.partitionBy()), F.lit("1970-01-05").cast("date"))
+    dates = (F.floor((since_monday(F.max("last")) - F.col("weekday") + 1) / 7)
+             - F.floor((since_monday(F.min("first")) - F.col("weekday")) / 7))
+    return slots.select("weekday", "hour_of_day", "request_count", (F.col("request_count") / dates).alias(
+        "average_requests")).orderBy(F.asc_nulls_last("weekday"), F.asc_nulls_last("hour_of_day"))
+
+
+# Slices that the rides of one user are dealt into where they meet the user's platforms.
+USER_SLICES = 16
+
+
+def acceptance_to_ride_loss(downloads: DataFrame, signups: DataFrame, rides: DataFrame) -> DataFrame:
+    """Accepted rides that never took place, per platform and hour of request.
+
+    Snapshot rows are folded to one ride each.  A ride counts once under each
+    platform its user signed up from, null being one.  ``cancelled_rides`` are the
+    lost ones with a cancel time, and the median runs from acceptance to it.
+    """
+    accepted = fold_snapshots(rides).where("accept_ts is not null and user_id is not null").select(
+        "user_id", F.pmod("ride_id", F.lit(USER_SLICES)).alias("slice"), F.hour("request_ts").alias("hour_of_day"),
+        F.col("dropoff_ts").isNull().alias("lost"),
+        F.when(F.col("dropoff_ts").isNull(), elapsed_micros("accept_ts", "cancel_ts")).alias("micros"))
+    platforms = user_platforms(downloads, signups).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(USER_SLICES - 1).cast("long"))))
+    placed, keys = accepted.join(platforms, ["user_id", "slice"]), ["platform", "hour_of_day"]
+    totals = placed.groupBy(*keys).agg(F.count("*").alias("accepted_rides"), F.count_if("lost").alias("lost_rides"),
+                                       F.count("micros").alias("cancelled_rides"))
+    return with_median(totals, placed, keys, "micros").select(
+        *keys, "accepted_rides", "lost_rides", "cancelled_rides",
+        exact_rate("lost_rides", "accepted_rides", on_zero=None).alias("loss_rate"),
+        (F.col("median") / 1_000_000).alias("median_seconds_to_cancel")).orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 # Reference SQL.
+WEEKDAY_HOUR_DEMAND_SQL = """
+WITH days AS (SELECT isodow(day) AS weekday, COUNT(*) AS n FROM (
+  SELECT unnest(generate_series(MIN(request_ts)::DATE, MAX(request_ts)::DATE, INTERVAL 1 DAY)) AS day
+  FROM ride_requests) GROUP BY 1)
+SELECT isodow(request_ts)::INTEGER AS weekday, hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count,
+       COUNT(*) / ANY_VALUE(days.n)::DOUBLE AS average_requests
+FROM ride_requests LEFT JOIN days ON days.weekday = isodow(request_ts)
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+ACCEPTANCE_TO_RIDE_LOSS_SQL = """
+WITH r AS (SELECT ride_id, MAX(user_id) AS user_id, MAX(request_ts) AS request_ts, MAX(accept_ts) AS accept_ts,
+                  MAX(dropoff_ts) AS dropoff_ts, MAX(cancel_ts) AS cancel_ts
+           FROM ride_requests WHERE ride_id IS NOT NULL GROUP BY ride_id),
+p AS (SELECT DISTINCT s.user_id, d.platform FROM signups s JOIN app_downloads d ON d.app_download_key = s.session_id),
+g AS (SELECT platform, hour(request_ts)::INTEGER AS hour_of_day, COUNT(*)::HUGEINT AS a,
+             COUNT(*) FILTER (WHERE dropoff_ts IS NULL)::HUGEINT AS l,
+             COUNT(cancel_ts) FILTER (WHERE dropoff_ts IS NULL) AS cancelled_rides,
+             median((epoch_us(cancel_ts) - epoch_us(accept_ts)) / 1e6) FILTER (WHERE dropoff_ts IS NULL) AS seconds
+      FROM r JOIN p USING (user_id) WHERE accept_ts IS NOT NULL GROUP BY 1, 2)
+SELECT platform, hour_of_day, a::BIGINT AS accepted_rides, l::BIGINT AS lost_rides, cancelled_rides,
+       (((2 * l * 10000 + a) // (2 * a))::DECIMAL(38,0) * 0.01)::DECIMAL(38,2) AS loss_rate,
+       seconds AS median_seconds_to_cancel
+FROM g ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
 HOURLY_DEMAND_SQL = """
 SELECT hour(request_ts)::INTEGER AS hour_of_day, COUNT(*) AS request_count
 FROM ride_requests GROUP BY 1 ORDER BY 1 NULLS LAST"""

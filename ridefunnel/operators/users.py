@@ -47,3 +47,9 @@ def user_flags(rides: DataFrame, reviews: DataFrame | None = None,
         per_user = per_user.withColumn("reviewed", F.lit(False))
     flags = ["requested", "accepted", "completed", "paid", "reviewed"]
     return per_user.select("user_id", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags])
+
+
+def user_platforms(downloads: DataFrame, signups: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, platform)`` of the downloads that users signed up from; null is a platform."""
+    keys = signups.where(F.col("user_id").isNotNull()).select("user_id", F.col("session_id").alias("app_download_key"))
+    return keys.join(downloads, "app_download_key").select("user_id", "platform").distinct()

@@ -415,3 +415,20 @@ def cancellation_by_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_wait_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests and wait percentiles per hour of request."""
     return demand.acceptance_wait_by_hour(read_table(spark, data_dir, "ride_requests"))
+
+
+def time_to_first_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly new users request a ride, per signup week and platform."""
+    t = _t(spark, data_dir)
+    return retention.time_to_first_ride(t.app_downloads, t.signups, t.ride_requests)
+
+
+def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per weekday and hour."""
+    return demand.weekday_hour_demand(_rides(spark, data_dir))
+
+
+def acceptance_to_ride_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rides that never took place, per platform and hour."""
+    t = _t(spark, data_dir)
+    return demand.acceptance_to_ride_loss(t.app_downloads, t.signups, t.ride_requests)
