@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridefunnel.llm import exchange, hashing
-from ridefunnel.llm.components import connected, stored
+from ridefunnel.llm.components import connected, connected_twice, stored
 
 SHINGLE = 5
 PERCENT = 75
@@ -175,11 +175,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     pairs = shared.join(hubs, "key").filter(F.col("class") != F.col("hub.class"))
     pairs = stored(pairs.select(*_ordered("class", "hub.class")).distinct(), "pairs")
     links = stored(_confirmed(pairs, classes, docs), "links")
-    roots = connected(links)
+    clusters, roots = connected_twice(pairs, links)
 
-    more = stored(_compared_in_blocks(connected(pairs), roots, classes, docs), "links")
+    more = stored(_compared_in_blocks(clusters, roots, classes, docs), "links")
     if not more.isEmpty():
-        roots = connected(links.union(more))
+        roots = connected(more.union(roots))
 
     rooted = classes.join(roots, classes["class"] == roots["node"], "left").select(
         "digest", F.coalesce("root", "class").alias("root"), F.col("member.doc_id").alias("first_id"))
