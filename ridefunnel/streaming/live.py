@@ -4,12 +4,13 @@ Every job takes a streaming DataFrame, a sink folder and a checkpoint folder,
 and returns the started :class:`~pyspark.sql.streaming.StreamingQuery`.
 Progress (source offsets) and aggregation state live in the checkpoint, so a
 stopped or failed job started again with the same checkpoint resumes where it
-stopped, without gaps or double counting.  Each sink is exactly-once:
+stopped, without gaps or double counting; a new checkpoint needs a new sink.
+Each sink is exactly-once:
 
 * the live funnel and review scores append through per-batch writes that a
   replayed batch overwrites with identical rows;
-* hourly demand keeps 24 counters in state and rewrites its small result
-  table each batch;
+* hourly demand keeps 24 counters in state and writes them by turns to one of
+  two folders, so that the last complete result stays readable meanwhile;
 * approved revenue keeps one state row per (day, ride) and upserts the changed
   ones into a day-partitioned table, rewriting only the days a batch touches.
 
@@ -62,15 +63,17 @@ def hourly_demand_stream(rides: DataFrame, sink: str, checkpoint: str,
         F.count(F.lit(1)).alias("request_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink}/turn={batch_id % 2}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
 def read_hourly_demand(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(F.col("hour_of_day").cast("int"), "request_count") \
-        .orderBy(F.asc_nulls_last("hour_of_day"))
+    """The newest count of each hour: counts only grow, so it is the larger of the two written by turns."""
+    written = spark.read.schema("hour_of_day int, request_count bigint").option("ignoreMissingFiles", "true").parquet(sink)
+    return (written.groupBy("hour_of_day").agg(F.max("request_count").alias("request_count"))
+            .orderBy(F.asc_nulls_last("hour_of_day")))
 
 
 # Approved revenue ---------------------------------------------------------------------------

@@ -38,6 +38,8 @@ def test_hourly_demand_counts_late_and_repeated_rows(spark):
         sink, ckpt, available_now=True), parts, src)
     got = {r["hour_of_day"]: r["request_count"] for r in live.read_hourly_demand(spark, sink).collect()}
     assert got == {8: 3, None: 1, 0: 1, 23: 1}
+    before = spark.read.parquet(os.path.join(sink, "turn=0")).collect()
+    assert {r["hour_of_day"]: r["request_count"] for r in before} == {8: 2, None: 1}, "a new write leaves the last one"
 
 
 def test_live_funnel_counts_first_appearances(spark):
