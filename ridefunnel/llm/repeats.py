@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridefunnel.llm import exchange, hashing
+from ridefunnel.llm.copies import WHITE_SPACE
 
 WINDOW = 35
 # The differences of these residues modulo 21 are all of 1 to 20.
@@ -83,20 +84,26 @@ def _up_to(anchors: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def _without(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without its words that are ``gone``; white space inside a run of them goes too, around it stays."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends, _ = hashing.word_spans(data, np.array([0, len(data)]))
+    opens = starts[gone & ~np.append(False, gone[:-1])]
+    closes = ends[gone & ~np.append(gone[1:], False)]
+    return b"".join(text[i:j] for i, j in zip([0, *closes], [*opens, len(text)]))
+
+
 def _removal(window: int):
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = exchange.doc_field(table, "text")
         keys, kept, totals, removed = exchange.merged_keys(answers), [], [], []
-        values = texts.cast(pa.binary()).fill_null(b"")
+        values = texts.cast(pa.binary())
         for first, firsts, runs, _, whole in _document_runs(texts, window):
             count = int(firsts[-1])
             gone = hashing.covered(np.flatnonzero(whole & exchange.is_among(runs, keys)), window, count)
             for i, (start, end) in enumerate(zip(firsts[:-1], firsts[1:]), first):
-                words = values[i].as_py().split()
-                drop = gone[start:end]
-                if drop.any():
-                    words = [words[k] for k in np.flatnonzero(~drop)]
-                kept.append(b" ".join(words))
+                text, drop = values[i].as_py(), gone[start:end]
+                kept.append(_without(text, drop) if drop.any() else text)
                 totals.append(end - start)
                 removed.append(int(drop.sum()))
         return pa.table({"doc": exchange.replace_field(table, "text", pa.array(kept, pa.binary())),
@@ -109,10 +116,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW,
     """Documents without the words of repeated windows.
 
     Returns one row per input row: ``doc``, a struct of the input's columns whose
-    ``text`` holds the kept words joined by one space, ``n_words`` and
-    ``n_removed``.  Words are maximal runs without ASCII white space.  A null or
-    blank text has no words and becomes empty; a text shorter than the window
-    keeps all its words; of repeated rows every copy loses the shared windows.
+    ``text`` lacks the removed words, ``n_words`` and ``n_removed``.  Words are
+    maximal runs without ASCII white space.  White space between kept words stays
+    as it is, and a text that loses no word is returned unchanged, also a null or
+    blank one; of repeated rows every copy loses the shared windows.
     An empty table gives no rows, and further columns may have any name.
     """
     if window < PERIOD + 3:
@@ -126,7 +133,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW,
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words, removed words and a digest of the kept text of every document."""
+    """Words, removed words and a digest of the kept words, joined by one space, of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeats(docs).select("doc.doc_id", "n_words", "n_removed",
-                                       F.sha2("doc.text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("doc.text", F.lit("")), WHITE_SPACE, " "))
+    return remove_repeats(docs).select("doc.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
