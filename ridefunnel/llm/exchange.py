@@ -1,6 +1,7 @@
 """Finding fingerprints that occur more than once, without a row for each occurrence.
 
-Documents are dealt into batches of bounded size by a hash of their id.  Each
+Documents are numbered and dealt into batches of bounded size by their numbers,
+so that rows that share an id, or have none, are spread like all others.  Each
 batch sends its distinct fingerprints, sorted and compressed, to shards that
 each own a range of fingerprint values; a shard answers every batch with those
 of its fingerprints that are repeated.  However often a passage occurs, a batch
@@ -20,16 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridefunnel.llm.components import stored
+
 BATCH_BYTES = 12 << 20
 OFFER = "shard int, batch int, keys binary, counts binary"
 
 
 def in_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> tuple[DataFrame, int]:
-    """Each document as one struct ``doc`` with its ``batch``, and the number of batches."""
-    size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    """Each document as one struct ``doc`` with its ``row`` number and ``batch``, and the number of batches.
+
+    The numbered rows are written once, because every pass must deal them alike.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                              F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")), "rows")
+    size = rows.select(F.sum(F.coalesce(F.octet_length("doc.text"), F.lit(0)) + 64)).first()[0] or 0
     count = max(1, math.ceil(size / batch_bytes))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("batch"),
-                        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    dealt = rows.select(F.pmod(F.xxhash64("row"), F.lit(count)).cast("int").alias("batch"), "row", "doc")
     return dealt.repartition("batch"), count
 
 

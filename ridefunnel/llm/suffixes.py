@@ -17,8 +17,6 @@ logarithmic number of times.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -38,13 +36,9 @@ RANGES = "batch int, places binary, starts binary, ends binary"
 
 
 def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The order of a batch's rows by id, the same on every run, and the ids; rows without an id come last."""
+    """The order of a batch's rows by id, the same in every pass, and the ids; rows without an id come last."""
     ids = exchange.doc_field(table, "doc_id").cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
-    order = np.argsort(ids, kind="stable")
-    if (np.diff(ids[order]) == 0).any():
-        texts = exchange.doc_field(table, "text").cast(pa.binary()).fill_null(b"")
-        order = np.lexsort(([zlib.crc32(t.as_py()) for t in texts], ids))
-    return order, ids
+    return np.lexsort((table["row"].to_numpy(), ids)), ids
 
 
 def _representatives(data: np.ndarray, length: int) -> np.ndarray:
