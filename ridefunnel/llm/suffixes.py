@@ -76,8 +76,12 @@ def _seeds(length: int, shards: int):
     def work(table: pa.Table) -> pa.Table:
         found = []
         for _, _, _, owner, _, _, keys in _segments(exchange.doc_field(table, "text"), length):
-            own = np.unique(keys >> np.uint64(16) << np.uint64(16) | owner.astype(np.uint64))
-            found.append(own >> np.uint64(16) << np.uint64(16))
+            keys = keys >> np.uint64(16) << np.uint64(16)
+            order = np.argsort(keys, kind="stable")
+            keys, owner = keys[order], owner[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+            found.append(keys[new])
         return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(np.concatenate(found)), shards)
     return work
 

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ridefunnel.llm import exchange, suffixes
 from ridefunnel.llm.suffixes import SuffixFamily, remove_earlier_text
 
 
@@ -64,6 +66,19 @@ def test_rows_without_id_come_last_and_equal_ids_keep_their_text(spark):
     assert got == [(False, 0), (False, 0), (True, len(text))]
 
 
+def batch_of(texts):
+    """One batch in the form that the passes over it receive."""
+    docs = [{"doc_id": i, "text": t} for i, t in enumerate(texts)]
+    return pa.table({"batch": pa.array([0] * len(docs), pa.int32()), "row": pa.array(range(len(docs)), pa.int64()),
+                     "doc": pa.array(docs, pa.struct([("doc_id", pa.int64()), ("text", pa.string())]))})
+
+
+def test_documents_of_a_string_are_counted_among_very_many():
+    text = "".join(random.Random(4).choices("abcdefgh", k=400))
+    offers = suffixes._seeds(50, 1)(batch_of([text] + [""] * 65_535 + [text]))
+    assert set(exchange.unpack(offers["counts"][0].as_py(), np.uint32)) == {2}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_earlier_text(docs).count() == 0
