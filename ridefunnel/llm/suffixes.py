@@ -5,7 +5,8 @@ text is first narrowed down.  Each window of ``LENGTH`` bytes is represented by
 the smallest hash among the short strings inside it; equal windows have equal
 representatives.  Neighbouring windows with one representative form a segment,
 and only segments whose representative occurs in several documents are sent to
-the shard that owns it.
+the shard that owns it.  Of equal segments in a batch only the first is sent, and
+the others follow from it, so that a shard receives a passage once per batch.
 
 A shard takes its segments in the order of their documents, in batches.  Every
 new batch gets a suffix array (its suffixes, sorted by their first ``LENGTH``
@@ -41,11 +42,11 @@ def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.lexsort((table["row"].to_numpy(), ids)), ids
 
 
-def _representatives(data: np.ndarray, length: int) -> np.ndarray:
+def _representatives(sums: np.ndarray, length: int) -> np.ndarray:
     """For every window of ``length`` bytes the smallest hash of the short strings inside it."""
-    if len(data) < length:
+    if len(sums) <= length:
         return np.empty(0, np.uint64)
-    sums, at = hashing.prefix_sums(data), np.arange(len(data) - SEED_LENGTH + 1)
+    at = np.arange(len(sums) - SEED_LENGTH)
     least, span, wanted = hashing.span_hash(sums, at, at + SEED_LENGTH), 1, length - SEED_LENGTH + 1
     while 2 * span <= wanted:
         least = np.minimum(least[:-span], least[span:])
@@ -55,12 +56,13 @@ def _representatives(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _segments(texts: pa.Array, length: int):
-    """For each block of documents: its bytes, and document, first and last window, and key of each segment."""
+    """For each block of documents: its bytes, and document, first and last window, key and hash of each segment."""
     data, bounds = hashing.text_bytes(texts)
     for first, last in hashing.blocks(bounds):
         own = bounds[first:last + 1] - bounds[first]
         block = data[bounds[first]:bounds[last]]
-        least = _representatives(block, length)
+        sums = hashing.prefix_sums(block)
+        least = _representatives(sums, length)
         owner = np.repeat(np.arange(last - first), np.diff(own))[:len(least)]
         whole = np.arange(len(least)) + length <= own[1:][owner]
         new = np.ones(len(least), bool)
@@ -69,13 +71,14 @@ def _segments(texts: pa.Array, length: int):
         closes = np.ones(len(least), bool)
         closes[:-1] = new[1:] | ~whole[1:]
         ends = np.flatnonzero(closes & whole)
-        yield first, own, block, owner[starts], starts, ends, least[starts]
+        yield (first, own, block, owner[starts], starts, ends, least[starts],
+               hashing.span_hash(sums, starts, ends + length))
 
 
 def _seeds(length: int, shards: int):
     def work(table: pa.Table) -> pa.Table:
         found = []
-        for _, _, _, owner, _, _, keys in _segments(exchange.doc_field(table, "text"), length):
+        for _, _, _, owner, _, _, keys, _ in _segments(exchange.doc_field(table, "text"), length):
             keys = keys >> np.uint64(16) << np.uint64(16)
             order = np.argsort(keys, kind="stable")
             keys, owner = keys[order], owner[order]
@@ -100,15 +103,16 @@ def _shipping(length: int, shards: int):
             ids = ids[order]
             seeds = exchange.merged_keys(answers)
             parts = []
-            for first, own, block, owner, starts, ends, keys in _segments(
+            for first, own, block, owner, starts, ends, keys, whole in _segments(
                     exchange.doc_field(table, "text").take(pa.array(order)), length):
                 some = exchange.is_among(keys >> np.uint64(16) << np.uint64(16), seeds)
                 owner, starts, keys = owner[some], starts[some], keys[some]
                 sizes = ends[some] - starts + length
-                parts.append((keys, owner + first, starts - own[owner], sizes, _take(block, starts, sizes)))
-            keys, places, starts, sizes, text = (np.concatenate(x) for x in zip(*parts))
+                parts.append((keys, owner + first, starts - own[owner], sizes, whole[some], _take(block, starts, sizes)))
+            keys, places, starts, sizes, whole, text = (np.concatenate(x) for x in zip(*parts))
             begins = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-            by_key = np.argsort(keys, kind="stable")
+            sent = np.unique(whole, return_index=True)[1]
+            by_key = sent[np.argsort(keys[sent], kind="stable")]
             cuts = exchange.shard_cuts(keys[by_key], shards)
             batch = table["batch"][0].as_py()
             for shard in np.flatnonzero(np.diff(cuts)):
@@ -217,25 +221,55 @@ def _scan(length: int):
     return work
 
 
-def _removal(table: pa.Table, answers: pa.Table) -> pa.Table:
-    order, _ = _ordered(table)
-    table = table.take(pa.array(order))
-    data, bounds = hashing.text_bytes(exchange.doc_field(table, "text"))
-    steps = np.zeros(len(data) + 1, np.int32)
-    for places, starts, ends in zip(answers["places"], answers["starts"], answers["ends"]):
-        base = bounds[exchange.unpack(places.as_py(), np.int32)]
-        np.add.at(steps, base + exchange.unpack(starts.as_py(), np.int64), 1)
-        np.add.at(steps, base + exchange.unpack(ends.as_py(), np.int64), -1)
-    gone = np.cumsum(steps[:-1], dtype=np.int32) > 0
-    kept, removed, spans = [], [], []
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        drop = gone[start:end]
-        removed.append(int(np.count_nonzero(drop)))
-        spans.append(int(np.count_nonzero(drop[1:] & ~drop[:-1]) + (end > start and drop[0])) if removed[-1] else 0)
-        kept.append((data[start:end][~drop] if removed[-1] else data[start:end]).tobytes())
-    return pa.table({"doc": table["doc"], "n_bytes": pa.array(np.diff(bounds), pa.int64()),
-                     "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
-                     "kept": pa.array(kept, pa.binary())})
+def _with_copies(texts: pa.Array, ids: np.ndarray, length: int, opens: np.ndarray,
+                 closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges to remove from a batch, given those in the first of all equal segments.
+
+    A segment that a document with a smaller id holds goes as a whole; one whose
+    first copy has the same id loses what that copy loses.
+    """
+    _, bounds = hashing.text_bytes(texts)
+    found = [(starts + bounds[first], ends + bounds[first] + length, ids[owner + first], whole)
+             for first, _, _, owner, starts, ends, _, whole in _segments(texts, length)]
+    starts, ends, ids, whole = (np.concatenate(x) for x in zip(*found))
+    _, firsts, which = np.unique(whole, return_index=True, return_inverse=True)
+    lead = firsts[which]
+    later = ids[lead] < ids
+    alike = np.flatnonzero(~later & (lead != np.arange(len(lead))))
+    alike = alike[np.argsort(lead[alike], kind="stable")]
+    segment = np.searchsorted(starts, opens, "right") - 1
+    low, high = (np.searchsorted(lead[alike], segment, side) for side in ("left", "right"))
+    source = np.repeat(np.arange(len(opens)), high - low)
+    copy = alike[np.arange(len(source)) + np.repeat(high - np.cumsum(high - low), high - low)]
+    shift = starts[copy] - starts[segment[source]]
+    return (np.concatenate([opens, starts[later], opens[source] + shift]),
+            np.concatenate([closes, ends[later], closes[source] + shift]))
+
+
+def _removal(length: int):
+    def work(table: pa.Table, answers: pa.Table) -> pa.Table:
+        order, ids = _ordered(table)
+        table = table.take(pa.array(order))
+        texts = exchange.doc_field(table, "text")
+        data, bounds = hashing.text_bytes(texts)
+        opens, closes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for places, starts, ends in zip(answers["places"], answers["starts"], answers["ends"]):
+            base = bounds[exchange.unpack(places.as_py(), np.int32)]
+            opens.append(base + exchange.unpack(starts.as_py(), np.int64))
+            closes.append(base + exchange.unpack(ends.as_py(), np.int64))
+        opens, closes = _with_copies(texts, ids[order], length, np.concatenate(opens), np.concatenate(closes))
+        steps = np.bincount(opens, minlength=len(data) + 1) - np.bincount(closes, minlength=len(data) + 1)
+        gone = np.cumsum(steps[:-1]) > 0
+        kept, removed, spans = [], [], []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            drop = gone[start:end]
+            removed.append(int(np.count_nonzero(drop)))
+            spans.append(int(np.count_nonzero(drop[1:] & ~drop[:-1]) + (end > start and drop[0])) if removed[-1] else 0)
+            kept.append((data[start:end][~drop] if removed[-1] else data[start:end]).tobytes())
+        return pa.table({"doc": table["doc"], "n_bytes": pa.array(np.diff(bounds), pa.int64()),
+                         "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+                         "kept": pa.array(kept, pa.binary())})
+    return work
 
 
 def remove_earlier_text(docs: DataFrame, length: int = LENGTH,
@@ -259,7 +293,7 @@ def remove_earlier_text(docs: DataFrame, length: int = LENGTH,
     schema = T.StructType([dealt.schema["doc"]] + [T.StructField(n, T.LongType())
                                                    for n in ("n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept", T.BinaryType())])
-    return exchange.with_answers(dealt, ranges, _removal, schema)
+    return exchange.with_answers(dealt, ranges, _removal(length), schema)
 
 
 def text_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFrame:

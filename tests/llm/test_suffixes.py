@@ -10,14 +10,15 @@ from ridefunnel.llm import exchange, suffixes
 from ridefunnel.llm.suffixes import SuffixFamily, remove_earlier_text
 
 
-def by_hand(texts, length):
+def by_hand(texts, length, ids=None):
+    ids = ids or range(len(texts))
     first = {}
     data = [(t or "").encode() for t in texts]
-    for doc, text in enumerate(data):
+    for doc, text in zip(ids, data):
         for i in range(len(text) - length + 1):
             first.setdefault(text[i:i + length], doc)
     out = []
-    for doc, text in enumerate(data):
+    for doc, text in zip(ids, data):
         gone = np.zeros(len(text) + 1, bool)
         for i in range(len(text) - length + 1):
             if first[text[i:i + length]] < doc:
@@ -79,6 +80,28 @@ def test_documents_of_a_string_are_counted_among_very_many():
     assert set(exchange.unpack(offers["counts"][0].as_py(), np.uint32)) == {2}
 
 
+def test_a_batch_sends_a_common_passage_once():
+    text = "".join(random.Random(4).choices("abcdefgh", k=400))
+    sent = []
+    for copies in (2, 200):
+        batch = batch_of([text] * copies)
+        seeds = pa.table({"keys": suffixes._seeds(50, 1)(batch)["keys"]})
+        sent.append(suffixes._shipping(50, 1)(batch, seeds)["sizes"].to_pylist())
+    assert sent[0] == sent[1]
+
+
+@pytest.mark.parametrize("batch_bytes", [1 << 24, 1 << 12])
+def test_copies_under_one_id_lose_the_same_text(spark, batch_bytes):
+    texts = made_up_texts() * 2
+    random.Random(8).shuffle(texts)
+    ids = [i // 7 for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(zip(ids, texts))],
+                                 "doc_id long, text string, n int")
+    got = {r.doc.n: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in remove_earlier_text(docs, 50, batch_bytes).collect()}
+    assert [got[n] for n in range(len(texts))] == by_hand(texts, 50, ids)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_earlier_text(docs).count() == 0
