@@ -27,7 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return copies.only_kept(docs, near_copies.link_near_copies(docs))
+    return copies.only_kept(docs, near_copies.link_near_copies(docs).withColumn("kept", F.col("stands")))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -148,11 +148,14 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set),
     ``component_id`` (the smallest ``doc_id`` reachable over links, its own
-    included), ``kept`` (whether it is that document) and ``text_hash``.  A text of fewer than
-    five words has its whole word sequence as its only shingle; null and blank
-    texts have none and are linked with nothing.  Repeated rows belong together
-    and are kept or not alike; a row without an id can link others and takes the
-    component's id.  An empty table gives no rows; further columns are not read.
+    included), ``kept`` (whether it is that document), ``text_hash`` and
+    ``stands`` (whether the row's id and text are the ones that stand for the
+    component, one text also where several share an id or have none).  A text of
+    fewer than five words has its whole word sequence as its only shingle; null
+    and blank texts have none and are linked with nothing.  Repeated rows belong
+    together and are kept or not alike; a row without an id can link others and
+    takes the component's id.  An empty table gives no rows; further columns are
+    not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
@@ -182,14 +185,16 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         roots = connected(more.union(roots))
 
     rooted = classes.join(roots, classes["class"] == roots["node"], "left").select(
-        "digest", F.coalesce("root", "class").alias("root"), F.col("member.doc_id").alias("first_id"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = signed.join(rooted.join(least, "root").select("digest", "component_id"), "digest", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        "digest", F.coalesce("root", "class").alias("root"), "member")
+    least = rooted.groupBy("root").agg(F.min("member").alias("first"))
+    found = signed.join(rooted.join(least, "root").select("digest", "first"), "digest", "left")
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    stands = (F.col("n_shingles") == 0) | (
+        F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash")))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash")
+                        component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash", stands.alias("stands"))
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents of the corpus are near-duplicates, and of which document."""
-    return link_near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return link_near_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("stands")

@@ -36,3 +36,14 @@ def test_stages(spark, tmp_path):
     assert {n for i, n in left[3] if i in (10, 11)} == {120} and len(left[3]) == len(left[2])
     packed = corpus_pipeline.run(spark, data)
     assert {r.doc_id for r in packed.collect()} == {i for i, _ in left[3]}
+
+
+def test_one_near_copy_stays_under_a_shared_or_missing_id(spark):
+    """Made-up versions of three texts: under one id, without an id, and under an id of another group."""
+    version = lambda group, n: " ".join([f"g{group}w{i}" for i in range(80)] + [f"version{n}"])
+    rows = [(1, version(0, 0)), (1, version(0, 1)), (2, version(0, 2)), (None, version(1, 0)), (None, version(1, 1)),
+            (1, version(2, 0)), (3, version(2, 1)), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.text or "")[:2] for r in left) == ["", "", "g0", "g1", "g2"]
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 1, 4]
