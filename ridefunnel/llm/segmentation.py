@@ -1,9 +1,11 @@
 """Sample subword segmentations from the piece lattice, and decode them without loss.
 
-A word can be cut into vocabulary pieces in many ways.  All ways form a lattice;
-the weight of one is the product of its pieces' weights, which fall with their
+A text is first cut into words, at those spaces that no vocabulary piece can
+cross, so that the words can be sampled apart.  A word of any length, such as a
+text that is written without spaces, can be cut into vocabulary pieces in many
+ways.  All ways form a lattice; the weight of one is the product of its pieces' weights, which fall with their
 place in the vocabulary.  Forward filtering sums the weights of all ways up to
-every character of each distinct word once; backward sampling then draws a way
+every character of each distinct word once, as logarithms; backward sampling then draws a way
 for every occurrence, from random numbers that only depend on the row's id and
 the place in its text.  Characters outside the vocabulary become byte pieces.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import count as count_up
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridefunnel.llm import hashing
 
-LONGEST_WORD = 40
 SPACE_MARK = "▁"
 
 
@@ -52,6 +54,8 @@ class PieceLattice:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(list(keys))[order]
         self.longest = max(len(k.decode()) for k in keys.values())
+        inner = data[:-1][(data[1:] == 32) & ~np.isin(np.arange(1, len(data)), ends)]
+        self.before_space = np.isin(np.arange(256), inner)
 
     def _arcs(self, data: np.ndarray, chars: np.ndarray, room: np.ndarray):
         """Start, length in characters and id of every piece that fits; -1 for single characters without one."""
@@ -66,6 +70,28 @@ class PieceLattice:
             found.append((at[used], np.full(int(used.sum()), length), ids[used]))
         return (np.concatenate(x) for x in zip(*found))
 
+    @staticmethod
+    def _forward(source: np.ndarray, target: np.ndarray, weight: np.ndarray, group: np.ndarray, within: np.ndarray,
+                 nodes: int) -> np.ndarray:
+        """Logarithm of the summed weights of all ways to each node; arcs come in groups of one target each.
+
+        ``within`` is each character's place in its word.  Nodes at the same
+        place in their words are summed together.
+        """
+        total, sizes = np.zeros(nodes), np.diff(group, append=len(target))
+        by_place = np.argsort(within, kind="stable")
+        group, sizes, node = group[by_place], sizes[by_place], target[group[by_place]]
+        begins = np.cumsum(sizes) - sizes
+        arcs = np.arange(len(target)) + np.repeat(group - begins, sizes)
+        source, weight = source[arcs], weight[arcs]
+        steps = np.append(np.flatnonzero(np.diff(within[by_place], prepend=-1)), len(node))
+        for a, b in zip(steps[:-1], steps[1:]):
+            first, last = begins[a], begins[b] if b < len(begins) else len(source)
+            ways, heads = total[source[first:last]] + weight[first:last], begins[a:b] - first
+            most = np.maximum.reduceat(ways, heads)
+            total[node[a:b]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, sizes[a:b])), heads))
+        return total
+
     def sample(self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of one random segmentation of each document, and where each document's ids start."""
         if not len(data):
@@ -73,12 +99,10 @@ class PieceLattice:
         is_char = np.append((data & 0xC0) != 0x80, True)
         chars = np.flatnonzero(is_char)
         cut = np.append(data == 32, True)
+        cut[1:-1] &= ~self.before_space[data[:-1]]
         cut[bounds] = True
         edges = np.flatnonzero(cut)
         place = np.searchsorted(chars, edges)
-        extra = [np.arange(a + LONGEST_WORD, b, LONGEST_WORD) for a, b in zip(place[:-1], place[1:])
-                 if b - a > LONGEST_WORD]
-        place = np.sort(np.concatenate([place, *extra])) if extra else place
         starts, ends = chars[place[:-1]], chars[place[1:]]
         _, first, which = np.unique(hashing.span_hash(hashing.prefix_sums(data), starts, ends),
                                     return_index=True, return_inverse=True)
@@ -95,18 +119,11 @@ class PieceLattice:
         node = np.arange(len(letters) - 1) + np.repeat(np.arange(len(count)), count)
         source = node[start]
         target = source + length
-        total = np.zeros(len(letters) - 1 + len(count))
-        total[begin + np.arange(len(count))] = 1.0
-        order = np.argsort(within[start] + length, kind="stable")
-        steps = np.searchsorted((within[start] + length)[order], np.arange(1, LONGEST_WORD + 2))
-        for a, b in zip(steps[:-1], steps[1:]):
-            own = order[a:b]
-            total += np.bincount(target[own], total[source[own]] * weight[own], len(total))
-
         order = np.argsort(target, kind="stable")
-        source, ids, start, target = source[order], ids[order], start[order], target[order]
-        share = total[source] * weight[order] / total[target]
+        source, ids, start, target, weight = (x[order] for x in (source, ids, start, target, np.log(weight)))
         group = np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]]))
+        total = self._forward(source, target, weight, group, within, len(letters) - 1 + len(count))
+        share = np.exp(total[source] + weight - total[target])
         running = np.cumsum(share)
         running -= np.repeat(running[group] - share[group], np.diff(np.append(group, len(share))))
         last = np.append(group[1:], len(share)) - 1
@@ -117,7 +134,7 @@ class PieceLattice:
         noise = hashing.blend(seeds[document], (starts - bounds[document]).astype(np.uint64))
         root = (begin + np.arange(len(count)))[which]
         at, active, drawn = root + count[which], np.arange(len(starts)), []
-        for step in range(LONGEST_WORD):
+        for step in count_up():
             active = active[at[active] > root[active]]
             if not len(active):
                 break

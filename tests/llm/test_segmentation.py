@@ -39,3 +39,22 @@ def test_shares_follow_the_weights():
     assert set(got) <= set(want)
     for way, weight in want.items():
         assert abs(got[way] / rows - weight / sum(want.values())) < 0.015
+
+
+def test_long_words_are_cut_alike_at_every_place():
+    lattice = segmentation.PieceLattice(segmentation._read(None))
+    word, rows = b"then" * 1000, 50
+    ids, _ = lattice.sample(np.frombuffer(word * rows, np.uint8), np.arange(rows + 1) * len(word),
+                            np.arange(rows).astype(np.uint64))
+    ends = np.cumsum([len(lattice.bytes_of[i]) for i in ids]) % len(word)
+    share = np.bincount(ends, minlength=len(word))[4::4] / rows
+    assert share[9::10].mean() < 0.99
+    assert abs(share[9::10].mean() - share.mean()) < 0.03
+
+
+def test_pieces_of_several_spaces_are_drawn():
+    lattice = segmentation.PieceLattice(segmentation._read(None))
+    text = b"if x:\n" + b" " * 64 + b"y"
+    ids, _ = lattice.sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.zeros(1, np.uint64))
+    assert b"".join(lattice.bytes_of[i] for i in ids) == text
+    assert any(lattice.bytes_of[i].startswith(b"  ") for i in ids)
