@@ -1,8 +1,10 @@
 """Vectorized 64-bit hashes of words, byte strings and runs of words.
 
 All functions work on the concatenated UTF-8 bytes of a block of documents, so
-that a task spends its time in numpy and not in loops over words.  A hash is a
-polynomial over random byte values modulo 2**64, followed by a bit mixer.
+that a task spends its time in numpy and not in loops over words.  A hash joins
+two polynomials over random byte values, each modulo the prime 2**31 - 1 and with
+a random base of its own, and mixes their bits.  Modulo a power of two, some
+self-similar strings would share a value whatever the base.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_STEP = 0x9E3779B97F4A7C13
-_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_PRIME = (1 << 31) - 1
+_RANDOM = np.random.default_rng(20240607)
+_BASES = [int(base) for base in _RANDOM.integers(1 << 20, _PRIME - 1, 2)]
+_VALUES = _RANDOM.integers(1, _PRIME, (2, 256)).astype(np.uint64)
+_STRIDE = 1 << 14  # Numbers worked on at a time, few enough for the processor's cache.
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -32,31 +37,58 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """``x`` changed in place to a smaller number that is equal modulo the prime."""
+    high = x >> np.uint64(31)
+    x &= np.uint64(_PRIME)
+    x += high
+    return x
+
+
 def _power_table(base: int, count: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``count``."""
+    """``base ** i`` modulo the prime for i below ``count``."""
     table = _powers.get(base)
     if table is None or len(table) < count:
         size = 1 << max(21, (count - 1).bit_length())
         table = np.ones(size, np.uint64)
         filled = 1
         while filled < size:
-            np.multiply(table[:filled], np.uint64(pow(base, filled, 1 << 64)), out=table[filled:2 * filled])
+            np.remainder(table[:filled] * np.uint64(pow(base, filled, _PRIME)), np.uint64(_PRIME),
+                         out=table[filled:2 * filled])
             filled *= 2
         _powers[base] = table
     return table
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums; ``span_hash`` reads the hash of any span from them."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _power_table(_STEP, len(data))[:len(data)], out=sums[1:])
+    """Running sums of both polynomials; ``span_hash`` reads the hash of any span from them."""
+    sums = np.zeros((2, len(data) + 1), np.uint64)
+    for base, values, own in zip(_BASES, _VALUES, sums):
+        powers = _power_table(base, len(data))
+        for at in range(0, len(data), _STRIDE):
+            part = values[data[at:at + _STRIDE]]
+            part *= powers[at:at + len(part)]
+            np.cumsum(_fold(part), out=part)
+            np.add(part, own[at], out=own[at + 1:at + 1 + len(part)])
     return sums
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes from each start up to its end."""
-    inverse = _power_table(pow(_STEP, -1, 1 << 64), len(sums))
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    both = np.zeros(len(starts), np.uint64)
+    for base, own in zip(_BASES, sums):
+        inverse = _power_table(pow(base, -1, _PRIME), len(own))
+        for at in range(0, len(starts), _STRIDE):
+            first = starts[at:at + _STRIDE]
+            span = own[ends[at:at + _STRIDE]]
+            span -= own[first]
+            _fold(_fold(span))
+            span *= inverse[first]
+            _fold(_fold(span))
+            span[span >= _PRIME] -= np.uint64(_PRIME)
+            both[at:at + _STRIDE] <<= np.uint64(32)
+            both[at:at + _STRIDE] += span
+    return mix(both)
 
 
 def blend(first: np.ndarray, second: np.ndarray) -> np.ndarray:

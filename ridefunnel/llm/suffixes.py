@@ -44,9 +44,9 @@ def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _representatives(sums: np.ndarray, length: int) -> np.ndarray:
     """For every window of ``length`` bytes the smallest hash of the short strings inside it."""
-    if len(sums) <= length:
+    if sums.shape[1] <= length:
         return np.empty(0, np.uint64)
-    at = np.arange(len(sums) - SEED_LENGTH)
+    at = np.arange(sums.shape[1] - SEED_LENGTH)
     least, span, wanted = hashing.span_hash(sums, at, at + SEED_LENGTH), 1, length - SEED_LENGTH + 1
     while 2 * span <= wanted:
         least = np.minimum(least[:-span], least[span:])

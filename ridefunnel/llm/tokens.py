@@ -2,8 +2,10 @@
 
 The tokenizer's split pattern always begins a new word at a single space that
 is followed by text, so a document can be cut there and its parts encoded on
-their own.  A worker keeps the ids of the parts it has seen and looks them up by
-hash; only new parts go through the tokenizer.
+their own.  The strings of special tokens, such as one that ends a text, get their own
+ids wherever they stand, as the tokenizer does by default; no cut is made in or
+right before them.  A worker keeps the ids of the parts it has seen and looks
+them up by hash; only new parts go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -62,6 +64,12 @@ class WordEncoder:
             return np.empty(0, np.uint32), np.zeros(len(bounds), np.int64)
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
+        text = data.tobytes()
+        for special in self.special:
+            at = text.find(special)
+            while at >= 0:
+                cut[max(at - 1, 0):at + len(special)] = False
+                at = text.find(special, at + len(special))
         cut[bounds] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -75,7 +83,6 @@ class WordEncoder:
             if len(self.hashes) + int(unknown.sum()) > STORE_LIMIT:
                 self._forget()
                 unknown[:] = True
-            text = data.tobytes()
             self._learn(hashes[unknown], [text[starts[i]:ends[i]].decode() for i in first[unknown]])
         at = np.searchsorted(self.hashes, hashes)[which]
         sizes = self.sizes[at]

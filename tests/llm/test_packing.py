@@ -13,19 +13,26 @@ from tokenizers import Tokenizer
 from ridefunnel.llm import packing, tokens
 
 ODD = ["", None, "a  b", "a   b \n c", " \n\n x", "don't  stop\t\t now ", "é  x 　y", "  ", "\n \n", "ü" * 3000,
-       "<|endoftext|> is ordinary text", "x   y z", "tab\x1c \x1cz"]
+       "<|endoftext|> has an id", "a   <|endoftext|>  b <|endoftext|>", "<|endoftext", "|> x", "x   y z", "tab\x1c \x1cz"]
+
+
+def self_similar_words():
+    """Two different words of 1,024 letters that hashes modulo a power of two cannot tell apart."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return [word, word.translate(str.maketrans("ab", "ba"))]
 
 
 def made_up_texts():
     rng = random.Random(8)
     words = ["the", "Tion,", "12", "été.\nEt", "they're", "$$$", "日本 語", "\n", "", "  "]
-    return ODD + [" ".join(rng.choices(words, k=rng.choice([3, 40, 300, 4000]))) for _ in range(60)]
+    return ODD + self_similar_words() + [" ".join(rng.choices(words, k=rng.choice([3, 40, 300, 4000]))) for _ in range(60)]
 
 
 @pytest.fixture(scope="module")
 def reference():
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
 
 
