@@ -30,7 +30,7 @@ NEARLY_FULL = 8
 
 def _cut(definition: str, capacity: int, end_id: int) -> Callable[[Iterator], Iterator]:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = tokens.worker_encoder(definition)
         for batch in batches:
             source, piece, start, length, ids = [], [], [], [], []
             for row, own in enumerate(tokens.encoded(encoder, batch["text"])):
@@ -46,17 +46,6 @@ def _cut(definition: str, capacity: int, end_id: int) -> Callable[[Iterator], It
     return work
 
 
-_encoders: dict[int, tokens.WordEncoder] = {}
-
-
-def _encoder(definition: str) -> tokens.WordEncoder:
-    """One encoder for all tasks of a worker process."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = tokens.WordEncoder(definition)
-    return _encoders[key]
-
-
 def pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE,
            end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Token ids of every document, followed by ``end_id``, in pieces of at most ``capacity`` tokens.

@@ -91,6 +91,17 @@ class WordEncoder:
         return self.ids[np.arange(total[-1]) + shift], total[np.searchsorted(starts, bounds)]
 
 
+_encoders: dict[int, WordEncoder] = {}
+
+
+def worker_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    key = hash(definition)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(definition)
+    return _encoders[key]
+
+
 def encoded(encoder: WordEncoder, texts: pa.Array):
     """The ids of each text in turn."""
     data, bounds = hashing.text_bytes(texts)
