@@ -2,7 +2,7 @@
 
 The ids of every document, little-endian 32-bit numbers, are one zstandard frame.
 Frames of short texts hold little that repeats, so all frames share a dictionary
-that was trained on the ids of ``SAMPLE_DOCUMENTS`` short documents.  A store is a
+that was trained on the ids of about ``SAMPLE_DOCUMENTS`` short documents.  A store is a
 folder of three tables:
 
 ``blocks``
@@ -62,12 +62,13 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int = END_OF_DOCU
                      size: int = DICTIONARY_BYTES) -> bytes:
     """A dictionary of at most ``size`` bytes for the serialized ids of short documents.
 
-    One task learns it from the ``SAMPLE_DOCUMENTS`` texts with the smallest hashes
-    among those of at most ``SAMPLE_CHARS`` characters.  It only affects how small
-    the store gets.  Without such texts it is empty.
+    One task learns it from about ``SAMPLE_DOCUMENTS`` random texts among those of at
+    most ``SAMPLE_CHARS`` characters.  It only affects how small the store gets.
+    Without such texts it is empty.
     """
     short = docs.select("text").filter(F.char_length("text") <= SAMPLE_CHARS)
-    sample = short.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).coalesce(1)
+    share = min(1.0, SAMPLE_DOCUMENTS / max(short.count(), 1))
+    sample = short.sample(share, seed=1).limit(2 * SAMPLE_DOCUMENTS).coalesce(1)
     found = sample.mapInArrow(_train(definition, end_id, size), "dictionary binary").first()
     return bytes(found.dictionary) if found else b""
 
