@@ -12,11 +12,12 @@ and publishes exactly what downstream readers will see.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefunnel.operators import dataset, distribution, impute, sentiment
+from ridefunnel.operators import charges, dataset, distribution, forecast, impute, journey, sentiment
 from ridefunnel.sources.export import read_partitioned, write_partitioned
 from ridefunnel.sources.tables import FunnelTables, check_columns, conform, read_table, table_path
 
@@ -102,6 +103,58 @@ def review_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str) -
     return published.select("review_id", "sentiment")
 
 
+# Payments, journeys and demand ------------------------------------------------------------
+
+def payment_reconciliation_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Match finished rides with their charges and publish what does not agree.
+
+    Writes ``rides`` (every ride with its status), ``open_cases`` (those that are not
+    settled, for follow-up) and ``status_totals`` (rides and approved dollars per
+    status), and returns the rides as published.
+    """
+    t = FunnelTables(spark, input_dir)
+    published = _write_parquet(charges.reconcile_payments(t.ride_requests, t.payments), os.path.join(output_dir, "rides"))
+    _write_parquet(published.where(F.col("status") != charges.SETTLED), os.path.join(output_dir, "open_cases"))
+    _write_parquet(charges.status_totals(published).coalesce(1), os.path.join(output_dir, "status_totals"))
+    return published
+
+
+def rider_journey_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Publish how far every signed-up user got, so that incentives can target the users of one stage.
+
+    Writes ``users``, with one folder per ``furthest_stage``, and ``stage_totals``, the
+    number of users per furthest stage, and returns the users as published.
+    """
+    t = FunnelTables(spark, input_dir)
+    users = journey.rider_journeys(t.signups, t.ride_requests, t.payments, t.reviews)
+    path = os.path.join(output_dir, "users")
+    write_partitioned(users, path, "furthest_stage")
+    published = read_partitioned(spark, path, users.schema)
+    _write_parquet(published.groupBy("furthest_stage").agg(F.count("*").alias("users")).coalesce(1),
+                   os.path.join(output_dir, "stage_totals"))
+    return published
+
+
+def demand_forecast_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Forecast hourly ride requests for the four weeks after the latest one, so that surge prices can be set ahead.
+
+    Writes ``hourly_requests`` (the counts it learns from), ``forecast`` (every hour of
+    the coming 28 dates), ``held_out`` (the last 28 known dates, forecast from earlier
+    ones) and ``errors`` (squared error on those, beside that of repeating the last
+    week).  Returns ``forecast_date``, ``hour_of_day``, ``request_count`` and
+    ``predicted_requests`` of the held-out dates; without requests there are none.
+    """
+    hourly = _write_parquet(forecast.requests_per_hour(read_table(spark, input_dir, "ride_requests")),
+                            os.path.join(output_dir, "hourly_requests"))
+    last = hourly.agg(F.max("request_date")).first()[0]
+    days = forecast.DAYS_AHEAD if last else 0
+    last = last or date(1970, 1, 1)
+    _write_parquet(forecast.forecast(hourly, last, days).coalesce(1), os.path.join(output_dir, "forecast"))
+    held_out = _write_parquet(forecast.held_out_forecast(hourly, last, days).coalesce(1), os.path.join(output_dir, "held_out"))
+    _write_parquet(forecast.forecast_errors(held_out), os.path.join(output_dir, "errors"))
+    return held_out.select("forecast_date", "hour_of_day", "request_count", "predicted_requests")
+
+
 # Raw table ingest --------------------------------------------------------------------------
 
 def funnel_tables_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefunnel.operators import (dataset, demand, distribution, funnel, impute, metrics,
-                                  rating, retention, segments, sentiment, snapshot)
+from ridefunnel.operators import (charges, dataset, demand, distribution, funnel, impute, metrics,
+                                  rating, retention, segments, sentiment, snapshot, terms)
 from ridefunnel.operators.users import user_flags
 from ridefunnel.plans import jobs
 from ridefunnel.session import new_work_dir
@@ -385,6 +385,21 @@ def funnel_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.funnel_tables_ingest(spark, data_dir, new_work_dir(spark, "ingest"))
 
 
+def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides matched with their charges, with open cases published apart."""
+    return jobs.payment_reconciliation_job(spark, data_dir, new_work_dir(spark, "reconciliation"))
+
+
+def rider_journey_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every signed-up user got, published by furthest stage."""
+    return jobs.rider_journey_job(spark, data_dir, new_work_dir(spark, "journeys"))
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly request forecasts of the last four weeks, learned from earlier ones."""
+    return jobs.demand_forecast_job(spark, data_dir, new_work_dir(spark, "forecast"))
+
+
 def ride_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per ride, upserted into a ride table."""
     path = new_work_dir(spark, "rides")
@@ -432,3 +447,16 @@ def acceptance_to_ride_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rides that never took place, per platform and hour."""
     t = _t(spark, data_dir)
     return demand.acceptance_to_ride_loss(t.app_downloads, t.signups, t.ride_requests)
+
+
+# Revenue and complaints -----------------------------------------------------------------
+
+def platform_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved revenue per download by months since download, per platform and download month."""
+    t = _t(spark, data_dir)
+    return charges.platform_revenue_curve(t.app_downloads, t.signups, t.ride_requests, t.payments)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs with their share of low-rated and of high-rated reviews."""
+    return terms.complaint_terms(read_table(spark, data_dir, "reviews"))
