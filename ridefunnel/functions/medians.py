@@ -7,26 +7,38 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A minute, ten milliseconds and a microsecond: no step holds more than 10,000 of the next.
+STEPS = (60_000_000, 10_000, 1)
 
-def medians(rows: DataFrame, keys: list[str], value: str, width: int = 60_000_000) -> DataFrame:
+
+def medians(rows: DataFrame, keys: list[str], value: str, steps: tuple[int, ...] = STEPS) -> DataFrame:
     """``(key..., median)`` of the whole numbers in ``value``; nulls take no part.
 
-    An even number of values has the mean of the middle two.  Values are first
-    counted in steps of ``width``; only those of the one or two steps that hold
-    the middle are then sorted, so no task receives a whole group.
+    An even number of values has the mean of the middle two.  Equal values are
+    counted first.  Then the range is narrowed: values are counted in wide steps, the
+    one or two steps that hold the middle are counted in finer steps, and so on down
+    to single values; the last step is therefore 1.  Only counts of steps are ever sorted, so no task receives the
+    values of a whole group, even if they all lie close together.
     """
-    rows = rows.where(F.col(value).isNotNull()).select(*keys, value, F.floor(F.col(value) / width).alias("step"))
-    counts = rows.groupBy(*keys, "step").agg(F.count("*").alias("n"))
-    group = Window.partitionBy(*keys)
-    counts = counts.select("*", F.sum("n").over(group).alias("size"), F.sum("n").over(
-        group.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"))
-    counts = counts.withColumn("low", F.expr("(size + 1) div 2")).withColumn("high", F.expr("size div 2 + 1"))
-    middle = counts.where("low <= upto and high > upto - n").alias("m")
-    same = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"m.{k}")) for k in [*keys, "step"]])
-    found = rows.alias("r").join(middle, same).select("r.*", "low", "high", (F.col("upto") - F.col("n")).alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*keys, "step").orderBy(value))
-    return found.withColumn("place", place).where("place in (low, high)").groupBy(*keys).agg(
-        F.avg(value).alias("median"))
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    part = F.lit(0).cast("long")
+    middle = counted.groupBy(*keys).agg(F.sum("n").alias("size")).select(
+        *keys, part.alias("part"), F.expr("(size + 1) div 2").alias("low"), F.expr("size div 2 + 1").alias("high"),
+        F.lit(0).alias("before"))
+    for width in steps:
+        left = counted.withColumn("part", part).alias("l").join(middle.alias("m"), _same([*keys, "part"], "l", "m"))
+        part = F.floor(F.col("value") / width)
+        state = ["low", "high", "before"]
+        finer = left.select("l.*", *state).groupBy(*keys, "part", part.alias("step"), *state).agg(F.sum("n").alias("n"))
+        upto = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("step"))
+        middle = finer.withColumn("upto", upto).where("low <= upto and high > upto - n").select(
+            *keys, F.col("step").alias("part"), "low", "high", (F.col("upto") - F.col("n")).alias("before"), "upto")
+    holds = lambda place: F.when((F.col(place) > F.col("before")) & (F.col(place) <= F.col("upto")), F.col("part")).otherwise(0)
+    return middle.groupBy(*keys).agg((F.sum(holds("low") + holds("high")) / 2).alias("median"))
+
+
+def _same(keys: list[str], a: str, b: str):
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
 
 
 def with_median(totals: DataFrame, rows: DataFrame, keys: list[str], value: str) -> DataFrame:

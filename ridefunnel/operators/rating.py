@@ -78,8 +78,14 @@ def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def rating_from_review_text(reviews: DataFrame, every: int = HOLDOUT_EVERY, **params) -> DataFrame:
-    """Train on the labelled reviews that are not held out and predict the held-out ones."""
+    """Train on the labelled reviews that are not held out and predict the held-out ones.
+
+    Without held-out reviews there are no rows.  If there are only held-out ones, their
+    predicted rating is null.
+    """
     train, test = holdout_split(labelled_reviews(reviews), every)
+    if train.isEmpty() or test.isEmpty():
+        return test.select("review_id", F.col("rating").cast("int"), F.lit(None).cast("int").alias("predicted_rating"))
     model = fit_rating_model(train, **params)
     return predict_ratings(model, test)
 

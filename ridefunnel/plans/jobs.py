@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import charges, dataset, distribution, forecast, impute, journey, sentiment
@@ -162,19 +162,21 @@ def funnel_tables_ingest(spark: SparkSession, input_dir: str, output_dir: str) -
 
     Each table must carry its required columns with their declared types, else
     :class:`~ridefunnel.sources.tables.SchemaError` names the column; extra
-    columns are kept.  Rows whose identity column is null go to
-    ``quarantine/<table>``; every other row, repeated ones included, goes to
-    ``clean/<table>``.  Returns one row of counts per table.
+    columns are kept.  A table is read once and written to the folder of its name:
+    rows whose identity column is null under ``ingest_state=quarantined``, every other
+    row, repeated ones included, under ``ingest_state=clean``.  The rows are counted
+    while they are written.  Returns one row of counts per table.
     """
     tables = {name: spark.read.parquet(table_path(input_dir, name)) for name in FUNNEL_INPUTS}
     for name, df in tables.items():
         check_columns(df, name)
     counts = []
     for name, df in tables.items():
-        ident = F.col(IDENTITY_COLUMNS[name])
-        clean = _write_parquet(df.where(ident.isNotNull()), os.path.join(output_dir, "clean", name))
-        bad = _write_parquet(df.where(ident.isNull()), os.path.join(output_dir, "quarantine", name))
-        counts.append((name, df.count(), clean.count(), bad.count()))
+        ident, seen = F.col(IDENTITY_COLUMNS[name]), Observation()
+        counted = df.observe(seen, F.count("*").alias("read"), F.count(ident).alias("written"))
+        counted.withColumn("ingest_state", F.when(ident.isNotNull(), "clean").otherwise("quarantined")).write.mode(
+            "overwrite").partitionBy("ingest_state").parquet(os.path.join(output_dir, name))
+        counts.append((name, seen.get["read"], seen.get["written"], seen.get["read"] - seen.get["written"]))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 

@@ -1,9 +1,9 @@
 """Merge new rows into a partitioned Parquet table, rewriting only the partitions they touch.
 
 The caller supplies ``combine(old, new)``, which returns the merged rows of the
-touched partitions.  Old rows are selected by a null-safe semi-join on the
-touched partition values.
-The merged rows are checkpointed into the shared checkpoint folder before the
+touched partitions.  The new rows are checkpointed first, so that they are computed
+once.  Their partition values, one for each folder to rewrite, then select the old
+rows as plain values, so only those folders are read.  The merged rows are checkpointed into the shared checkpoint folder before the
 write, because the write replaces the files they were read from; the write
 then uses dynamic partition overwrite, so untouched partitions keep their
 files.
@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridefunnel.session import checkpoint_root
 
@@ -46,12 +47,19 @@ def merge_partitions(new: DataFrame, path: str, partition_col: str,
     """
     spark = new.sparkSession
     checkpoint_root(spark)
-    cols = new.columns
-    if table_exists(spark, path):
-        touched = new.select(F.col(partition_col).alias("touched")).distinct()
-        old = spark.read.schema(new.schema).parquet(path)
-        old = old.join(touched, old[partition_col].eqNullSafe(touched["touched"]), "left_semi").select(*cols)
-    else:
-        old = spark.createDataFrame([], new.schema)
-    merged = combine(old, new).select(*cols).checkpoint()
-    write_dynamic(merged, path, partition_col)
+    new = new.checkpoint()
+    touched = [row[0] for row in new.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    merged = combine(stored_partitions(spark, path, new.schema, partition_col, touched), new)
+    write_dynamic(merged.select(*new.columns).checkpoint(), path, partition_col)
+
+
+def stored_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: list) -> DataFrame:
+    """The stored rows with one of these partition values, null being one; a missing table has none."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    wanted = F.col(partition_col).isin([value for value in values if value is not None])
+    if None in values:
+        wanted |= F.col(partition_col).isNull()
+    return spark.read.schema(schema).parquet(path).where(wanted).select(*schema.names)

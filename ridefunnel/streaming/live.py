@@ -35,7 +35,7 @@ from ridefunnel.operators import sentiment
 from ridefunnel.operators.funnel import FIVE_STEPS
 from ridefunnel.operators.users import APPROVED
 from ridefunnel.sources.tables import conform
-from ridefunnel.sources.upsert import merge_partitions
+from ridefunnel.sources.upsert import merge_partitions, table_exists
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, stored_schema,
@@ -106,7 +106,10 @@ def approved_revenue_stream(payments: DataFrame, sink: str, checkpoint: str,
 
 
 def read_approved_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    return (spark.read.parquet(sink).groupBy("charge_date").agg(
+    """Approved charges, rides and dollars per day; none before the first approved charge arrives."""
+    schema = "charge_date date, ride_id bigint, charges bigint, usd double"
+    stored = spark.read.schema(schema).parquet(sink) if table_exists(spark, sink) else spark.createDataFrame([], schema)
+    return (stored.groupBy("charge_date").agg(
         F.sum("charges").cast("bigint").alias("approved_charges"),
         F.count(F.lit(1)).cast("bigint").alias("approved_rides"),
         F.coalesce(F.sum("usd"), F.lit(0.0)).alias("approved_usd"))

@@ -59,8 +59,11 @@ def test_ingest_keeps_extra_columns_and_quarantines(spark, tmp_path, sf001):
     counts = {r["table_name"]: r for r in jobs.funnel_tables_ingest(spark, src, out).collect()}
     assert counts["signups"]["rows_quarantined"] == 1
     assert counts["signups"]["rows_read"] == counts["signups"]["rows_written"] + 1
-    clean = spark.read.parquet(os.path.join(out, "clean", "signups"))
-    assert "note" in clean.columns
+    clean = spark.read.parquet(os.path.join(out, "signups", "ingest_state=clean"))
+    assert clean.columns == spark.read.parquet(os.path.join(src, "signups.parquet")).columns
+    assert clean.count() == counts["signups"]["rows_written"]
+    bad = spark.read.parquet(os.path.join(out, "signups", "ingest_state=quarantined")).collect()
+    assert [(r.user_id, r.note) for r in bad] == [(None, "y")]
 
 
 def test_review_job_fails_without_text(spark, tmp_path, sf001):
@@ -93,8 +96,8 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark):
     for order in ((a, b), (b, a), (a.unionByName(b),)):
         path = new_work_dir(spark, "snap")
         for batch in order:
-            snapshot.upsert_rides(batch, path, buckets=4)
-        snapshot.upsert_rides(order[0], path, buckets=4)
+            snapshot.upsert_rides(batch, path)
+        snapshot.upsert_rides(order[0], path)
         results.append(sorted(snapshot.read_ride_table(spark, path).collect(), key=str))
     assert results[0] == results[1] == results[2]
     got = {r["ride_id"]: r for r in results[0]}
@@ -103,6 +106,32 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark):
     assert got[3]["user_id"] is None
 
 
+def test_small_batches_rewrite_no_stored_ride(spark):
+    """Runs are appended; compaction joins runs of similar size and leaves a much larger one alone."""
+    t, path = datetime(2024, 1, 1, 8, 0), new_work_dir(spark, "runs")
+    rides = spark.range(1, 20_001).selectExpr(
+        "id AS ride_id", "id * 7 % 1000 AS user_id", "make_timestamp_ntz(2024, 1, 1, 0, 0, id % 60) AS request_ts",
+        *[f"CAST(NULL AS timestamp_ntz) AS {c}" for c in ("accept_ts", "pickup_ts", "dropoff_ts", "cancel_ts")])
+    snapshot.upsert_rides(rides, path)
+    files = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
+    for ride in (5, 6, 30_000):
+        before = files()
+        snapshot.upsert_rides(_rides(spark, [(ride, None, None, t, None, None, None)]), path)
+        snapshot.compact_rides(spark, path)
+        assert before.items() <= files().items(), "stored files stay as they are"
+    assert sorted(os.listdir(path)) == ["1-1", "2-2", "2-3", "3-3", "4-4"]
+    assert sorted(os.path.basename(p) for p in snapshot.replaced_runs(spark, path)) == ["2-2", "3-3"]
+    table = snapshot.read_ride_table(spark, path)
+    assert table.count() == 20_001
+    assert sorted(r.ride_id for r in table.where("accept_ts is not null").collect()) == [5, 6, 30_000]
+    assert table.where("ride_id = 5").first().user_id == 35
+    os.makedirs(os.path.join(path, "5-5"))  # A write that was stopped before its end.
+    assert snapshot.read_ride_table(spark, path).count() == 20_001
+    snapshot.upsert_rides(_rides(spark, [(40_000, None, t, None, None, None, None)]), path)
+    assert snapshot.read_ride_table(spark, path).count() == 20_002
+    assert snapshot.read_ride_table(spark, path + "-missing").count() == 0
+
+
 def test_incremental_refresh_equals_full_build(spark, sf001):
     full = {n: read_table(spark, sf001, n) for n in refresh.TABLES}
     # Split every table by a hash of its first column into an earlier load and an increment.

@@ -31,3 +31,11 @@ def test_median_rating_of_a_distribution(spark):
                                 (Vectors.dense([0.6, 0.1, 0.1, 0.1, 0.1]),),
                                 (Vectors.dense([0.2, 0.2, 0.1, 0.1, 0.4]),)], ["probability"])
     assert [r[0] for r in df.select(rating.median_rating()).collect()] == [4, 1, 3]
+
+
+def test_nothing_to_predict_or_to_learn_from(spark):
+    schema = "review_id long, rating int, review string"
+    assert rating.rating_from_review_text(spark.createDataFrame([], schema)).count() == 0
+    assert rating.rating_from_review_text(spark.createDataFrame([(1, 5, "good")], schema)).count() == 0
+    only_held_out = spark.createDataFrame([(5, 4, "good"), (10, None, "bad")], schema)
+    assert [tuple(r) for r in rating.rating_from_review_text(only_held_out).collect()] == [(5, 4, None)]

@@ -1,11 +1,13 @@
 """Streaming jobs over files the test writes: results after a stop and restart equal batch answers."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridefunnel.session import new_work_dir
+from ridefunnel.sources import upsert
 from ridefunnel.sources.tables import SCHEMAS
 from ridefunnel.streaming import live
 
@@ -81,6 +83,26 @@ def test_approved_revenue_folds_late_charges_into_their_day(spark):
     assert got == {"2024-03-01": (4, 2, 23.5), "2024-03-02": (1, 1, 0.0)}
 
 
+def test_revenue_without_approved_charges(spark):
+    src, sink, ckpt = (new_work_dir(spark, n) for n in ("src", "sink", "ckpt"))
+    assert live.read_approved_revenue(spark, sink).count() == 0
+    declined = spark.createDataFrame([(1, 100, 10.0, "Declined", datetime(2024, 3, 1, 10))], PAYMENTS)
+    _run(lambda: live.approved_revenue_stream(
+        live.read_table_stream(spark, os.path.join(src, "*", "*.parquet"), "payments", PAYMENTS),
+        sink, ckpt, available_now=True), [declined], src)
+    assert live.read_approved_revenue(spark, sink).count() == 0
+
+
+def test_merging_reads_only_the_days_of_the_batch(spark):
+    path = new_work_dir(spark, "days")
+    rows = spark.range(10).selectExpr("id", "date_add(date'2024-01-01', int(id % 5)) AS day")
+    upsert.merge_partitions(rows, path, "day", DataFrame.unionByName)
+    old = upsert.stored_partitions(spark, path, rows.schema, "day", [date(2024, 1, 3)])
+    assert sorted(r.id for r in old.collect()) == [2, 7]
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "2024-01-03" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
 def test_review_scores_resume_without_repeats(spark, sf001):
     from ridefunnel.operators import sentiment
     from ridefunnel.sources.tables import read_table
