@@ -7,6 +7,12 @@ each own a range of fingerprint values; a shard answers every batch with those
 of its fingerprints that are repeated.  However often a passage occurs, a batch
 sends it once, so a hot passage weighs one entry per batch and no task receives
 all of its occurrences.
+
+Batches and shards both grow with the corpus, so a row from every batch to every
+shard would grow with its square.  With more than ``FAN`` shards the fingerprints
+therefore travel in several hops.  Each hop sends to at most ``FAN`` ranges of values;
+there, ``FAN`` batches are merged into one, which goes on to finer ranges.  The answers
+take the same way back.  Every hop moves ``FAN`` rows per batch.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from pyspark.sql import types as T
 from ridefunnel.llm.components import stored
 
 BATCH_BYTES = 12 << 20
+FAN = 256
 OFFER = "shard int, batch int, keys binary, counts binary"
 
 
@@ -76,15 +83,20 @@ def count_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(first, append=len(keys))
 
 
-def offer(batch: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """The rows that carry one batch's distinct keys to their shards."""
-    cuts = shard_cuts(keys, shards)
+def first_ranges(shards: int) -> int:
+    """How many ranges of values a batch sends its keys to."""
+    return min(shards, FAN)
+
+
+def offer(batch: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    """The rows that carry one batch's distinct keys to their ranges."""
+    cuts = shard_cuts(keys, ranges)
     used = np.flatnonzero(np.diff(cuts))
     return pa.table({
         "shard": pa.array(used, pa.int32()),
         "batch": pa.array(np.full(len(used), batch), pa.int32()),
         "keys": pa.array([pack_sorted(keys[cuts[s]:cuts[s + 1]]) for s in used], pa.binary()),
-        "counts": pa.array([pack(counts[cuts[s]:cuts[s + 1]].astype(np.uint32)) for s in used], pa.binary()),
+        "counts": pa.array([pack(counts[cuts[s]:cuts[s + 1]].astype(np.int64)) for s in used], pa.binary()),
     })
 
 
@@ -94,16 +106,58 @@ def _answer(offers: pa.Table) -> pa.Table:
     total = np.zeros(len(known), np.int64)
     places = [np.searchsorted(known, keys) for keys in sent]
     for at, counts in zip(places, offers["counts"]):
-        total[at] += unpack(counts.as_py(), np.uint32)
+        total[at] += unpack(counts.as_py(), np.int64)
     found = [keys[total[at] > 1] for keys, at in zip(sent, places)]
     some = [i for i, keys in enumerate(found) if len(keys)]
-    return pa.table({"batch": offers["batch"].combine_chunks().take(pa.array(some, pa.int32())),
-                     "keys": pa.array([pack_sorted(found[i]) for i in some], pa.binary())})
+    return _found(offers, found, some)
+
+
+def _found(offers: pa.Table, keys: list[np.ndarray], some: list[int]) -> pa.Table:
+    return pa.table({**{c: offers[c].combine_chunks().take(pa.array(some, pa.int32())) for c in ("shard", "batch")},
+                     "keys": pa.array([pack_sorted(keys[i]) for i in some], pa.binary())})
+
+
+def _merge(ranges: int, finer: int) -> Callable[[pa.Table], pa.Table]:
+    """One offer to ``finer`` parts of a range in place of those of several batches."""
+    def work(offers: pa.Table) -> pa.Table:
+        keys = np.concatenate([unpack_sorted(k.as_py()) for k in offers["keys"]])
+        known, which = np.unique(keys, return_inverse=True)
+        counts = np.concatenate([unpack(c.as_py(), np.int64) for c in offers["counts"]])
+        sent = offer(offers["many"][0].as_py(), known, np.bincount(which, counts), ranges * finer)
+        kind = offers["shard"][0].as_py() // ranges  # Several kinds of keys have shards of their own, one after the other.
+        return sent.set_column(0, "shard", pa.array(sent["shard"].to_numpy() + kind * ranges * finer, pa.int32()))
+    return work
+
+
+def ask(offers: DataFrame, shards: int, answer: Callable[[pa.Table], pa.Table],
+        pass_on: Callable[[pa.Table, pa.Table], pa.Table], schema: str, ranges: int | None = None) -> DataFrame:
+    """What the shards have to say to each batch.
+
+    ``offers`` holds the rows of :func:`offer`; ``answer`` turns all offers to one shard
+    into answers with the columns ``shard``, ``batch`` and others, as ``schema`` says.
+    ``pass_on`` turns the offers of several batches and the answers to all of them into
+    answers to each batch.
+    """
+    ranges = ranges or first_ranges(shards)
+    if ranges >= shards:
+        return offers.groupBy("shard").applyInArrow(answer, schema)
+    finer = min(FAN, math.ceil(shards / ranges))
+    offers = stored(offers, "offers").withColumn("many", F.floor(F.col("batch") / FAN).cast("int"))
+    merged = offers.groupBy("shard", "many").applyInArrow(_merge(ranges, finer), OFFER)
+    found = ask(merged, shards, answer, pass_on, schema, ranges * finer)
+    found = found.withColumn("whole", F.floor(F.col("shard") / finer).cast("int"))
+    return offers.groupBy("shard", "many").cogroup(found.groupBy("whole", "batch")).applyInArrow(pass_on, schema)
+
+
+def _pass_on(offers: pa.Table, answers: pa.Table) -> pa.Table:
+    known = merged_keys(answers)
+    found = [keys[is_among(keys, known)] for keys in (unpack_sorted(k.as_py()) for k in offers["keys"])]
+    return _found(offers, found, [i for i, keys in enumerate(found) if len(keys)])
 
 
-def repeated(offers: DataFrame) -> DataFrame:
+def repeated(offers: DataFrame, shards: int) -> DataFrame:
     """For each batch, those of its keys whose counts over all batches exceed one."""
-    return offers.groupBy("shard").applyInArrow(_answer, "batch int, keys binary")
+    return ask(offers, shards, _answer, _pass_on, "shard int, batch int, keys binary")
 
 
 def merged_keys(answers: pa.Table) -> np.ndarray:

@@ -60,6 +60,8 @@ def _training(table: pa.Table, firsts: np.ndarray) -> np.ndarray:
 
 
 def _offers(shards: int):
+    ranges = exchange.first_ranges(shards)
+
     def work(table: pa.Table) -> pa.Table:
         columns, firsts = _keys(table, shards)
         training, rows = _training(table, firsts), []
@@ -67,8 +69,8 @@ def _offers(shards: int):
             known, learned = exchange.count_distinct(keys)[0], exchange.count_distinct(keys[training])
             counts = np.zeros(len(known), np.int64)
             counts[np.searchsorted(known, learned[0])] = learned[1]
-            sent = exchange.offer(table["batch"][0].as_py(), known, counts, shards)
-            rows.append(sent.set_column(0, "shard", pa.array(sent["shard"].to_numpy() + kind * shards, pa.int32())))
+            sent = exchange.offer(table["batch"][0].as_py(), known, counts, ranges)
+            rows.append(sent.set_column(0, "shard", pa.array(sent["shard"].to_numpy() + kind * ranges, pa.int32())))
         return pa.concat_tables(rows)
     return work
 
@@ -79,12 +81,22 @@ def _totals(offers: pa.Table) -> pa.Table:
     total = np.zeros(len(known), np.int64)
     places = [np.searchsorted(known, keys) for keys in sent]
     for at, counts in zip(places, offers["counts"]):
-        total[at] += exchange.unpack(counts.as_py(), np.uint32)
+        total[at] += exchange.unpack(counts.as_py(), np.int64)
     learned = [int(np.count_nonzero(total))] + [0] * (len(sent) - 1)
     return pa.table({"shard": offers["shard"], "batch": offers["batch"], "learned": pa.array(learned, pa.int64()),
                      "totals": pa.array([exchange.pack(total[at]) for at in places], pa.binary())})
 
 
+def _pass_on(offers: pa.Table, answers: pa.Table) -> pa.Table:
+    """Totals for the keys of each batch, out of those for the keys of several batches."""
+    sent = [exchange.unpack_sorted(k.as_py()) for k in offers["keys"]]
+    known, answers = exchange.count_distinct(np.concatenate(sent))[0], answers.sort_by("shard")
+    total = np.concatenate([exchange.unpack(t.as_py(), np.int64) for t in answers["totals"]])
+    learned = [sum(answers["learned"].to_pylist())] + [0] * (len(sent) - 1)
+    return pa.table({"shard": offers["shard"], "batch": offers["batch"], "learned": pa.array(learned, pa.int64()),
+                     "totals": pa.array([exchange.pack(total[np.searchsorted(known, keys)]) for keys in sent], pa.binary())})
+
+
 def _own_counts(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """How often each token's key occurs in its own document."""
     own = np.empty(len(keys), np.int64)
@@ -95,10 +107,12 @@ def _own_counts(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _look_up(shards: int):
+    ranges = exchange.first_ranges(shards)
+
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
         columns, firsts = _keys(table, shards)
         answers = answers.sort_by("shard")
-        is_pair = answers["shard"].to_numpy() >= shards
+        is_pair = answers["shard"].to_numpy() >= ranges
         blobs, counts = answers["totals"].to_pylist(), []
         for kind, keys in enumerate(columns):
             total = np.concatenate([exchange.unpack(b, np.int64) for b, p in zip(blobs, is_pair) if p == bool(kind)])
@@ -192,8 +206,8 @@ def score_texts(docs: DataFrame, held_out: Column, batch_bytes: int = exchange.B
     dealt, shards = exchange.in_batches(docs, batch_bytes)
     weighs = ~F.col("doc.held_out") & (F.pmod(F.xxhash64("doc.doc_id", F.lit("weights")), F.lit(8)) == 0)
     dealt = dealt.select("batch", "doc", F.col("doc.held_out").alias("held_out"), weighs.alias("weighs"))
-    totals = exchange.per_batch(dealt, _offers(shards), exchange.OFFER).groupBy("shard").applyInArrow(
-        _totals, "shard int, batch int, learned long, totals binary")
+    totals = exchange.ask(exchange.per_batch(dealt, _offers(shards), exchange.OFFER), shards, _totals, _pass_on,
+                          "shard int, batch int, learned long, totals binary")
     schema = T.StructType([docs.schema["doc_id"], docs.schema["held_out"]] + [T.StructField(n, k()) for n, k in (
         ("n_tokens", T.LongType), ("n_known", T.LongType), ("base", T.DoubleType), ("counts", T.BinaryType),
         ("deleted", T.BinaryType), ("learned", T.LongType))])

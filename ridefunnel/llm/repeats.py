@@ -45,18 +45,18 @@ def _document_runs(texts: pa.Array, length: int):
         yield first, firsts, runs, place, whole
 
 
-def _anchors(window: int, shards: int):
+def _anchors(window: int, ranges: int):
     length = window - PERIOD + 1
 
     def work(table: pa.Table) -> pa.Table:
         found = [runs[whole & ON_COVER[place % PERIOD]]
                  for _, _, runs, place, whole in _document_runs(exchange.doc_field(table, "text"), length)]
         keys = np.concatenate(found) >> np.uint64(64 - ANCHOR_BITS) << np.uint64(64 - ANCHOR_BITS)
-        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(keys), shards)
+        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(keys), ranges)
     return work
 
 
-def _windows(window: int, shards: int):
+def _windows(window: int, ranges: int):
     length = window - PERIOD + 1
 
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -71,7 +71,7 @@ def _windows(window: int, shards: int):
             keys = runs[at] >> np.uint64(64 - ANCHOR_BITS) << np.uint64(64 - ANCHOR_BITS)
             at = at[exchange.is_among(keys, anchors)]
             found.append(full[fits & _up_to(at, len(runs))[:len(full)]])
-        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(np.concatenate(found)), shards)
+        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(np.concatenate(found)), ranges)
     return work
 
 
@@ -125,8 +125,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW,
     if window < PERIOD + 3:
         raise ValueError(f"window must be at least {PERIOD + 3} words")
     dealt, shards = exchange.in_batches(docs, batch_bytes)
-    anchors = exchange.repeated(exchange.per_batch(dealt, _anchors(window, shards), exchange.OFFER))
-    windows = exchange.repeated(exchange.with_answers(dealt, anchors, _windows(window, shards), exchange.OFFER))
+    ranges = exchange.first_ranges(shards)
+    anchors = exchange.repeated(exchange.per_batch(dealt, _anchors(window, ranges), exchange.OFFER), shards)
+    windows = exchange.repeated(exchange.with_answers(dealt, anchors, _windows(window, ranges), exchange.OFFER), shards)
     schema = T.StructType([dealt.schema["doc"], T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     return exchange.with_answers(dealt, windows, _removal(window), schema)

@@ -75,7 +75,7 @@ def _segments(texts: pa.Array, length: int):
                hashing.span_hash(sums, starts, ends + length))
 
 
-def _seeds(length: int, shards: int):
+def _seeds(length: int, ranges: int):
     def work(table: pa.Table) -> pa.Table:
         found = []
         for _, _, _, owner, _, _, keys, _ in _segments(exchange.doc_field(table, "text"), length):
@@ -85,7 +85,7 @@ def _seeds(length: int, shards: int):
             new = np.ones(len(keys), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
             found.append(keys[new])
-        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(np.concatenate(found)), shards)
+        return exchange.offer(table["batch"][0].as_py(), *exchange.count_distinct(np.concatenate(found)), ranges)
     return work
 
 
@@ -287,7 +287,8 @@ def remove_earlier_text(docs: DataFrame, length: int = LENGTH,
     if length <= SEED_LENGTH:
         raise ValueError(f"length must be more than {SEED_LENGTH} bytes")
     dealt, shards = exchange.in_batches(docs, batch_bytes)
-    seeds = exchange.repeated(exchange.per_batch(dealt, _seeds(length, shards), exchange.OFFER))
+    sought = exchange.per_batch(dealt, _seeds(length, exchange.first_ranges(shards)), exchange.OFFER)
+    seeds = exchange.repeated(sought, shards)
     segments = exchange.with_answers(dealt, seeds, _shipping(length, SHARDS_PER_BATCH * shards), SEGMENTS)
     ranges = segments.groupBy("shard").applyInArrow(_scan(length), RANGES)
     schema = T.StructType([dealt.schema["doc"]] + [T.StructField(n, T.LongType())
