@@ -70,10 +70,11 @@ def find_copies(docs: DataFrame, name: Callable[[Column], Column] = digest) -> D
 
 def only_kept(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``found`` (``doc_id``, ``text_hash``, ``kept``) keeps, equal ones once."""
-    kept = found.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    own = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    kept = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (own == kept["kept_hash"]))
-    return kept.dropDuplicates(["kept_id", "kept_hash"]).select(*[docs[f"`{c}`"] for c in docs.columns])
+    kept = found.filter("kept").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("own_id"),
+                       F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("own_hash"))
+    rows = rows.join(kept, rows["own_id"].eqNullSafe(kept["doc_id"]) & (rows["own_hash"] == kept["text_hash"]))
+    return rows.dropDuplicates(["own_id", "own_hash"]).select("doc.*")
 
 
 def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _texts(used: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = classes.join(used.select("class").distinct(), "class").select(
         "class", F.col("member.doc_id").alias("id"), F.col("member.text_hash").alias("hash"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["hash"]))
-    return texts.select("class", "text")
+    return texts.select("class", "text").dropDuplicates(["class"])  # Repeated rows share an id and a text.
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Vectors are dealt into shards of bounded size.  In each shard a greedy search
 proposes neighbours for every vector, and pruning keeps a neighbour only if no
 kept one is much closer to it, so that edges point in different directions and
-a beam search finds its way with few of them.  Equal vectors are one node.
+a beam search finds its way with few of them.  Vectors that point the same way are
+one node of the graph, and all of them are compared when a search meets it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 4000
 DEGREE, BEAM, RELAX = 24, 64, 1.2
-SALTS = 16
 
 
 def beam_search(unit: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry: int, beam: int = BEAM) -> np.ndarray:
@@ -99,15 +99,19 @@ def _search(count: int):
             vectors, queries = _matrix(stored["vector"]), _matrix(asked["vector"])
             sizes = np.linalg.norm(vectors, axis=1)
             unit = vectors / sizes[:, None]
-            edges, entry = build_graph(unit)
+            _, first, way = np.unique(unit.round(9), axis=0, return_index=True, return_inverse=True)
+            by_way, edges_of_way = np.argsort(way, kind="stable"), np.append(0, np.cumsum(np.bincount(way)))
+            edges, entry = build_graph(unit[first])
             wanted = queries / np.linalg.norm(queries, axis=1)[:, None]
             ids = stored["ids"].to_pylist()
-            for first in range(0, len(queries), 500):
-                found = beam_search(unit, edges, wanted[first:first + 500], entry)[:, :count + 1]
-                for row, near in enumerate(found, first):
-                    near = near[near >= 0]
-                    score = vectors[near] @ queries[row] / (sizes[near] * np.linalg.norm(queries[row]))
-                    for node, value in zip(near, score):
+            least = np.array([own[0] for own in ids])
+            for begin in range(0, len(queries), 500):
+                for row, near in enumerate(beam_search(unit[first], edges, wanted[begin:begin + 500], entry), begin):
+                    met = np.concatenate([by_way[edges_of_way[w]:edges_of_way[w + 1]] for w in near[near >= 0]])
+                    # Summed row by row, so that equal vectors have equal scores in every shard.
+                    score = (vectors[met] * queries[row]).sum(axis=1) / (sizes[met] * np.linalg.norm(queries[row]))
+                    best = np.lexsort((least[met], -score))[:count + 1]
+                    for node, value in zip(met[best], score[best]):
                         for i in ids[node]:
                             out[0].append(asked["query_id"][row].as_py()), out[1].append(i), out[2].append(float(value))
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()),
@@ -128,10 +132,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
     usable = usable.select(F.col("vec_id").cast("long").alias("vec_id"),
                            F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"), is_query.alias("asks"))
     shards = max(1, math.ceil(usable.count() / SHARD_ROWS))
-    first = lambda ids: F.slice(F.array_sort(ids), 1, count + 1)
-    nodes = usable.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)).alias("salt")).agg(
-        first(F.collect_set("vec_id")).alias("ids"))
-    nodes = nodes.groupBy("vector").agg(first(F.flatten(F.collect_list("ids"))).alias("ids"))
+    # Of equal vectors only the smallest ids can be among the nearest; each task drops the others before it sends any.
+    smallest = Window.partitionBy("vector").orderBy("vec_id")
+    nodes = usable.select("vector", "vec_id").distinct().withColumn("place", F.row_number().over(smallest)).filter(
+        F.col("place") <= count + 1).groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
     asked = usable.filter("asks").select(F.col("vec_id").alias("query_id"), "vector", F.explode(
         F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))

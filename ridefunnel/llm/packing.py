@@ -108,10 +108,14 @@ def pack(cut: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 
     ``cut`` has a column ``length`` of 1 to ``capacity`` and any others; the
     result has the same columns and ``sequence_id`` and ``offset``, the place in
-    that sequence, without gaps from 0.  An empty table gives no rows.
+    that sequence, without gaps from 0.  These replace columns of ``cut`` with the same
+    names.  An empty table gives no rows.
     """
-    cut = stored(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    items = cut.select(F.col("length").alias("size"), F.array("row").alias("rows"), F.array("length").alias("lengths"))
+    others = [c for c in cut.columns if c not in ("sequence_id", "offset")]
+    cut = stored(cut.select(F.struct(*[cut[f"`{c}`"] for c in others]).alias("piece"),
+                            F.monotonically_increasing_id().alias("row")), "pieces")
+    length = F.col("piece.length").cast("long")
+    items = cut.select(length.alias("size"), F.array("row").alias("rows"), F.array(length).alias("lengths"))
     done = [items.filter(f"size = {capacity}")]
     items = items.filter(f"size < {capacity}")
     left = items.count()
@@ -132,7 +136,7 @@ def pack(cut: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     before = F.aggregate(F.slice("lengths", 1, F.col("at")), F.lit(0).cast("long"), lambda total, n: total + n)
     placed = sequences.select("sequence_id", "lengths", F.posexplode("rows").alias("at", "row")).select(
         "row", "sequence_id", before.alias("offset"))
-    return cut.join(placed, "row").drop("row")
+    return cut.join(placed, "row").select("piece.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,35 @@ def _take(block: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return block[np.arange(len(shift)) + shift]
 
 
+def _equal_spans(text: np.ndarray, first: np.ndarray, second: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the bytes from each ``first`` place equal those from the ``second``, for positive sizes."""
+    equal = np.ones(len(sizes), bool)
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(sizes):
+        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + hashing.BLOCK_BYTES, "right")))
+        own = sizes[at:upto]
+        same = _take(text, first[at:upto], own) == _take(text, second[at:upto], own)
+        equal[at:upto] = np.logical_and.reduceat(same, np.cumsum(own) - own)
+        at = upto
+    return equal
+
+
+def _leaders(whole: np.ndarray, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each segment the first one with the same bytes.
+
+    Segments with equal hashes are compared byte by byte; one that differs from the
+    first of its hash stands for itself.
+    """
+    _, firsts, which = np.unique(whole, return_index=True, return_inverse=True)
+    lead = firsts[which]
+    other = np.flatnonzero(lead != np.arange(len(lead)))
+    alike = sizes[other] == sizes[lead[other]]
+    alike[alike] = _equal_spans(text, begins[other[alike]], begins[lead[other[alike]]], sizes[other[alike]])
+    lead[other[~alike]] = other[~alike]
+    return lead
+
+
 def _shipping(length: int, shards: int):
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
         rows = []
@@ -111,7 +140,7 @@ def _shipping(length: int, shards: int):
                 parts.append((keys, owner + first, starts - own[owner], sizes, whole[some], _take(block, starts, sizes)))
             keys, places, starts, sizes, whole, text = (np.concatenate(x) for x in zip(*parts))
             begins = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-            sent = np.unique(whole, return_index=True)[1]
+            sent = np.unique(_leaders(whole, text, begins, sizes))
             by_key = sent[np.argsort(keys[sent], kind="stable")]
             cuts = exchange.shard_cuts(keys[by_key], shards)
             batch = table["batch"][0].as_py()
@@ -182,12 +211,10 @@ def _scan(length: int):
             at = begins[first:last] - begins[first]
             sums = hashing.prefix_sums(text[begins[first]:begins[last - 1] + sizes[last - 1]])
             whole[first:last] = hashing.span_hash(sums, at, at + sizes[first:last])
-        order = np.lexsort((docs, whole))
-        new = np.ones(len(order), bool)
-        new[1:] = whole[order][1:] != whole[order][:-1]
-        earliest = docs[order][new][np.cumsum(new) - 1]
-        copied = np.zeros(len(order), bool)
-        copied[order] = earliest < docs[order]
+        order = np.argsort(docs, kind="stable")
+        lead = np.empty(len(order), np.int64)
+        lead[order] = order[_leaders(whole[order], text, begins[order], sizes[order])]
+        copied = docs[lead] < docs
 
         ranges = [(np.flatnonzero(copied), starts[copied], starts[copied] + sizes[copied])]
         todo = np.flatnonzero(~copied)
@@ -228,12 +255,11 @@ def _with_copies(texts: pa.Array, ids: np.ndarray, length: int, opens: np.ndarra
     A segment that a document with a smaller id holds goes as a whole; one whose
     first copy has the same id loses what that copy loses.
     """
-    _, bounds = hashing.text_bytes(texts)
+    data, bounds = hashing.text_bytes(texts)
     found = [(starts + bounds[first], ends + bounds[first] + length, ids[owner + first], whole)
              for first, _, _, owner, starts, ends, _, whole in _segments(texts, length)]
     starts, ends, ids, whole = (np.concatenate(x) for x in zip(*found))
-    _, firsts, which = np.unique(whole, return_index=True, return_inverse=True)
-    lead = firsts[which]
+    lead = _leaders(whole, data, starts, ends - starts)
     later = ids[lead] < ids
     alike = np.flatnonzero(~later & (lead != np.arange(len(lead))))
     alike = alike[np.argsort(lead[alike], kind="stable")]

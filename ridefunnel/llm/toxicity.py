@@ -72,6 +72,13 @@ def _count(labels: int):
     return work
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of several tasks' counts."""
+    total = sum(exchange.unpack(blob.as_py(), np.int64) for batch in batches for blob in batch["counts"])
+    if not isinstance(total, int):
+        yield pa.RecordBatch.from_arrays([pa.array([exchange.pack(total)], pa.binary())], ["counts"])
+
+
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """Weight of every cell for each label; 0 where the difference may be chance."""
     every, rows = counts[0, :-1], counts[0, -1]
@@ -122,6 +129,25 @@ def chain_chances(found: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
     return chances
 
 
+def fit_chain(found: np.ndarray, marks: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
+    """A model for each label in turn, which also reads the chances of the labels before it.
+
+    These chances come from models that were fitted without the row's own fold, since
+    those of a model that knows the row would look more certain than they will be.
+    """
+    models, chances = [], np.zeros((len(fold), 0))
+    for own, marked in zip(found, marks):
+        x = np.column_stack([own, chances])
+        models.append(fit_logistic(x, marked))
+        unseen = np.empty(len(fold))
+        for f in np.unique(fold):
+            inside = fold == f
+            rest = fit_logistic(x[~inside], marked[~inside])
+            unseen[inside] = _chance(np.column_stack([x[inside], np.ones(inside.sum())]), rest)
+        chances = np.column_stack([chances, unseen])
+    return models
+
+
 def predict_chain(docs: DataFrame, labels: DataFrame, chain: list[str], fit_rows: int = FIT_ROWS) -> DataFrame:
     """The probability of each label in ``chain`` for every document.
 
@@ -139,9 +165,8 @@ def predict_chain(docs: DataFrame, labels: DataFrame, chain: list[str], fit_rows
     sample = docs.select("doc_id", "text").join(known, "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)))
     shape = (FOLDS, len(chain) + 1, WIDTH + 1)
-    counts = np.zeros(shape, np.int64)
-    for row in sample.mapInArrow(_count(len(chain)), "counts binary").toLocalIterator():
-        counts += exchange.unpack(bytes(row.counts), np.int64).reshape(shape)
+    partial = sample.mapInArrow(_count(len(chain)), "counts binary").repartition(8).mapInArrow(_add_up, "counts binary")
+    counts = sum((exchange.unpack(bytes(r.counts), np.int64).reshape(shape) for r in partial.collect()), np.zeros(shape, np.int64))
     weights = log_odds(counts.sum(axis=0))
     others = [log_odds(counts.sum(axis=0) - counts[f]) for f in range(FOLDS)]
 
@@ -150,16 +175,14 @@ def predict_chain(docs: DataFrame, labels: DataFrame, chain: list[str], fit_rows
             fold = batch["fold"].to_numpy()
             found = np.stack([evidence(batch["text"], w) for w in others])[fold, :, np.arange(len(fold))]
             marks = [batch[f"is_{i}"].to_numpy() for i in range(len(chain))]
-            rows = np.column_stack([found.reshape(len(fold), -1), *marks])
+            rows = np.column_stack([found.reshape(len(fold), -1), *marks, fold])
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64()))], ["row"])
 
     rows = np.array([r.row for r in sample.mapInArrow(unseen, "row array<double>").collect()])
     models: list[np.ndarray] = []
     if len(rows):
         found = rows[:, :3 * len(chain)].reshape(len(rows), len(chain), 3).transpose(1, 0, 2)
-        for i in range(len(chain)):
-            x = np.column_stack([found[i], chain_chances(found[:i], models)]) if i else found[i]
-            models.append(fit_logistic(x, rows[:, 3 * len(chain) + i]))
+        models = fit_chain(found, rows[:, 3 * len(chain):-1].T, rows[:, -1])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

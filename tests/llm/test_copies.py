@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ridefunnel.llm.copies import digest, find_copies
+from ridefunnel.llm.copies import digest, find_copies, only_kept
 
 
 def by_hand(texts):
@@ -47,3 +47,10 @@ def test_one_of_equal_rows_stays_and_rows_without_id_come_last(spark):
 
 def test_empty_table(spark):
     assert find_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_a_group_is_kept_whatever_the_columns_are_called(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, "x"), (2, "ab", 7, "y"), (3, "c", 7, "z")],
+                                 "doc_id long, text string, kept_id long, text_hash string")
+    kept = only_kept(docs, find_copies(docs))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, "a b", 7, "x"), (3, "c", 7, "z")]

@@ -65,3 +65,14 @@ def test_without_labels_or_rows(spark, rows):
     assert {r.chances.toxic for r in toxicity.predict_chain(docs, none, ["toxic"]).collect()} == {0.0}
     assert toxicity.predict_chain(docs.filter("false"), labels, ["toxic"]).count() == 0
     assert quality.score_quality(docs.filter("false"), labels.withColumn("label", F.col("junk")), F.lit(True)).count() == 0
+
+
+def test_chances_passed_along_the_chain_are_those_of_unseen_rows():
+    """The first label is noise, so a model that does not know a row says little about it."""
+    rng = np.random.default_rng(3)
+    noise, fold = rng.integers(0, 2, 60).astype(float), np.arange(60) % 2
+    found = np.stack([rng.normal(size=(60, 40)), np.zeros((60, 40))])
+    first, second = toxicity.fit_chain(found, np.stack([noise, noise]), fold)
+    known = toxicity.chain_chances(found[:1], [first])[:, 0]
+    assert np.corrcoef(known, noise)[0, 1] > 0.7
+    assert abs(second[40]) < 2, "the second model must not trust chances that only known rows have"

@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from ridefunnel.llm import near_copies
 from ridefunnel.llm.near_copies import link_near_copies
 
 
@@ -57,3 +60,10 @@ def test_repeated_rows_and_rows_without_id(spark):
 
 def test_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_class_has_one_text_however_often_its_row_is_repeated(spark):
+    docs = spark.createDataFrame([(None, "one two three four five six")] * 300, "doc_id long, text string").withColumn(
+        "text_hash", F.xxhash64("text"))
+    one = docs.limit(1).select(F.lit(1).alias("class"), F.struct("doc_id", "text_hash").alias("member"))
+    assert near_copies._texts(one, one, docs).count() == 1

@@ -29,3 +29,11 @@ def test_recall_against_brute_force(spark, monkeypatch):
             assert [g[1] for g in got] == [100, 101, 102, 103, 104]
     assert hits >= 0.95 * 150
     assert neighbours.nearest(table.filter("false"), F.lit(True)).count() == 0
+
+
+def test_ties_between_vectors_of_one_direction_go_to_the_smaller_id(spark):
+    """All cosines are exactly 1: the vectors are multiples of each other by powers of two and by other numbers."""
+    rows = [(i, [3.0 * f, 4.0 * f]) for i, f in enumerate([1, 2, 4, .5, 8, 16, 32, .25, 64, 128, 256, 512] * 8)]
+    table = spark.createDataFrame(rows + [(200 + i, [4.0, 3.0 + i]) for i in range(70)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).filter("query_id in (0, 50)").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, i, 1.0) for i in range(1, 6)] + [(50, i, 1.0) for i in range(5)]

@@ -79,3 +79,10 @@ def test_checksum_is_that_of_the_ids(spark, reference):
 
 def test_empty_table(spark):
     assert packing.pack(packing.pieces(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
+
+
+def test_other_columns_are_kept(spark):
+    cut = spark.createDataFrame([(5, "x", 9), (6, "y", 9)], "length int, row string, offset int")
+    rows = packing.pack(cut)
+    assert rows.columns == ["length", "row", "sequence_id", "offset"]
+    assert sorted((r.length, r.row) for r in rows.collect()) == [(5, "x"), (6, "y")]

@@ -77,7 +77,7 @@ def batch_of(texts):
 def test_documents_of_a_string_are_counted_among_very_many():
     text = "".join(random.Random(4).choices("abcdefgh", k=400))
     offers = suffixes._seeds(50, 1)(batch_of([text] + [""] * 65_535 + [text]))
-    assert set(exchange.unpack(offers["counts"][0].as_py(), np.uint32)) == {2}
+    assert set(exchange.unpack(offers["counts"][0].as_py(), np.int64)) == {2}
 
 
 def test_a_batch_sends_a_common_passage_once():
@@ -105,3 +105,9 @@ def test_copies_under_one_id_lose_the_same_text(spark, batch_bytes):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_earlier_text(docs).count() == 0
+
+
+def test_segments_with_one_hash_and_different_bytes_stay_apart():
+    text = np.frombuffer(b"abcabdabcab", np.uint8)
+    begins, sizes = np.array([0, 3, 6, 9]), np.array([3, 3, 3, 2])
+    assert suffixes._leaders(np.ones(4, np.uint64), text, begins, sizes).tolist() == [0, 1, 0, 3]
