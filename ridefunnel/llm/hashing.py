@@ -23,6 +23,7 @@ _PRIME = (1 << 31) - 1
 _RANDOM = np.random.default_rng(20240607)
 _BASES = [int(base) for base in _RANDOM.integers(1 << 20, _PRIME - 1, 2)]
 _VALUES = _RANDOM.integers(1, _PRIME, (2, 256)).astype(np.uint64)
+_WORD_FACTORS = _RANDOM.integers(1, 1 << 63, 16).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _STRIDE = 1 << 14  # Numbers worked on at a time, few enough for the processor's cache.
 _powers: dict[int, np.ndarray] = {}
 
@@ -91,6 +92,26 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(both)
 
 
+def string_keys(data: np.ndarray, length: int) -> np.ndarray:
+    """A key for every string of ``length`` bytes, at least 8, that begins in ``data``.
+
+    Equal strings have equal keys.  It takes a fraction of the time of ``span_hash``, but
+    strings can be made up that share a key, so it only serves to find candidates.
+    """
+    places = [*range(0, length - 8, 8), length - 8]
+    keys = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for at in range(0, len(keys), _STRIDE):
+        part = data[at:at + _STRIDE + length - 1].astype(np.uint64)
+        for width in (1, 2, 4):  # Each number comes to hold the next 2, 4 and 8 bytes.
+            part = part[:-width] + (part[width:] << np.uint64(8 * width))
+        count = len(part) - length + 8
+        own = part[:count] * _WORD_FACTORS[0]
+        for place, factor in zip(places[1:], _WORD_FACTORS[1:]):
+            own += part[place:place + count] * factor
+        keys[at:at + count] = mix(own)
+    return keys
+
+
 def blend(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hash of two hashes in order."""
     return mix(first * np.uint64(0xD6E8FEB86659FD93) + (second ^ np.uint64(0xA0761D6478BD642F)))

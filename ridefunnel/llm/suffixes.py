@@ -42,12 +42,11 @@ def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.lexsort((table["row"].to_numpy(), ids)), ids
 
 
-def _representatives(sums: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``length`` bytes the smallest hash of the short strings inside it."""
-    if sums.shape[1] <= length:
+def _representatives(block: np.ndarray, length: int) -> np.ndarray:
+    """For every window of ``length`` bytes the smallest key of the short strings inside it."""
+    if len(block) < length:
         return np.empty(0, np.uint64)
-    at = np.arange(sums.shape[1] - SEED_LENGTH)
-    least, span, wanted = hashing.span_hash(sums, at, at + SEED_LENGTH), 1, length - SEED_LENGTH + 1
+    least, span, wanted = hashing.string_keys(block, SEED_LENGTH), 1, length - SEED_LENGTH + 1
     while 2 * span <= wanted:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -55,14 +54,13 @@ def _representatives(sums: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
-def _segments(texts: pa.Array, length: int):
+def _segments(texts: pa.Array, length: int, hashed: bool = True):
     """For each block of documents: its bytes, and document, first and last window, key and hash of each segment."""
     data, bounds = hashing.text_bytes(texts)
     for first, last in hashing.blocks(bounds):
         own = bounds[first:last + 1] - bounds[first]
         block = data[bounds[first]:bounds[last]]
-        sums = hashing.prefix_sums(block)
-        least = _representatives(sums, length)
+        least = _representatives(block, length)
         owner = np.repeat(np.arange(last - first), np.diff(own))[:len(least)]
         whole = np.arange(len(least)) + length <= own[1:][owner]
         new = np.ones(len(least), bool)
@@ -71,14 +69,14 @@ def _segments(texts: pa.Array, length: int):
         closes = np.ones(len(least), bool)
         closes[:-1] = new[1:] | ~whole[1:]
         ends = np.flatnonzero(closes & whole)
-        yield (first, own, block, owner[starts], starts, ends, least[starts],
-               hashing.span_hash(sums, starts, ends + length))
+        whole = hashing.span_hash(hashing.prefix_sums(block), starts, ends + length) if hashed else None
+        yield first, own, block, owner[starts], starts, ends, least[starts], whole
 
 
 def _seeds(length: int, ranges: int):
     def work(table: pa.Table) -> pa.Table:
         found = []
-        for _, _, _, owner, _, _, keys, _ in _segments(exchange.doc_field(table, "text"), length):
+        for _, _, _, owner, _, _, keys, _ in _segments(exchange.doc_field(table, "text"), length, hashed=False):
             keys = keys >> np.uint64(16) << np.uint64(16)
             order = np.argsort(keys, kind="stable")
             keys, owner = keys[order], owner[order]
