@@ -12,12 +12,12 @@ and publishes exactly what downstream readers will see.
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridefunnel.operators import charges, dataset, distribution, forecast, impute, journey, sentiment
+from ridefunnel.operators import charges, dataset, distribution, experiment, forecast, impute, journey, riders, sentiment
 from ridefunnel.sources.export import read_partitioned, write_partitioned
 from ridefunnel.sources.tables import FunnelTables, check_columns, conform, read_table, table_path
 
@@ -155,6 +155,56 @@ def demand_forecast_job(spark: SparkSession, input_dir: str, output_dir: str) ->
     return held_out.select("forecast_date", "hour_of_day", "request_count", "predicted_requests")
 
 
+# Riders -------------------------------------------------------------------------------------
+
+def ab_test_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Compare how many new users of two app variants request, finish and pay for a ride.
+
+    Writes ``users`` (each user's variant and how far they got in their first two weeks)
+    and ``comparison``, which is returned.
+    """
+    t = FunnelTables(spark, input_dir)
+    users = _write_parquet(experiment.variant_outcomes(t.signups, t.ride_requests, t.payments), os.path.join(output_dir, "users"))
+    return _write_parquet(experiment.compare_variants(users).coalesce(1), os.path.join(output_dir, "comparison"))
+
+
+def rider_return_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Predict which riders will request a ride within four weeks, so that incentives reach those about to stay away.
+
+    Writes ``activity`` (what the models learn from), ``coming`` (every rider's probability
+    for the 28 dates after the latest request), ``held_out`` (the same for the last 28 known
+    dates, learned from earlier ones, beside what happened) and ``errors`` (squared error
+    beside that of a constant).  Returns the held-out riders.
+    """
+    rides = read_table(spark, input_dir, "ride_requests")
+    last = rides.agg(F.max(F.to_date("request_ts"))).first()[0] or date(1970, 1, 1)
+    activity = _write_parquet(riders.rider_activity(rides, last), os.path.join(output_dir, "activity"))
+    columns = ["user_id", "last_request_ts", "return_probability"]
+    _write_parquet(riders.return_probability(activity, last).select(*columns), os.path.join(output_dir, "coming"))
+    held_out = riders.return_probability(activity, last - timedelta(days=riders.DAYS_AHEAD)).select(*columns, "returned")
+    held_out = _write_parquet(held_out, os.path.join(output_dir, "held_out"))
+    _write_parquet(riders.return_errors(held_out), os.path.join(output_dir, "errors"))
+    return held_out
+
+
+def rider_segments_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Group riders who are alike in rides, spending and recency, to find the target customers.
+
+    Writes ``measures``, ``segments`` (the same riders with their segment), ``segment_means``
+    (riders and mean measures per segment) and ``segment_ages`` (riders per segment and age
+    band as stored in signups), and returns the segments.
+    """
+    t = FunnelTables(spark, input_dir)
+    measures = _write_parquet(riders.rider_measures(t.ride_requests, t.payments), os.path.join(output_dir, "measures"))
+    found = _write_parquet(riders.segment_riders(measures), os.path.join(output_dir, "segments"))
+    means = found.groupBy("segment").agg(F.count("*").alias("riders"), *[F.avg(m).alias(f"mean_{m}") for m in riders.MEASURES])
+    _write_parquet(means.coalesce(1), os.path.join(output_dir, "segment_means"))
+    ages = t.signups.select("user_id", "age_range").distinct().join(found, "user_id").groupBy("segment", "age_range").agg(
+        F.count("*").alias("riders"))
+    _write_parquet(ages.coalesce(1), os.path.join(output_dir, "segment_ages"))
+    return found
+
+
 # Raw table ingest --------------------------------------------------------------------------
 
 def funnel_tables_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

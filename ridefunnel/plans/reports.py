@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridefunnel.operators import (charges, dataset, demand, distribution, funnel, impute, metrics,
+from ridefunnel.operators import (attempts, charges, dataset, demand, distribution, funnel, impute, metrics,
                                   rating, retention, segments, sentiment, snapshot, terms)
 from ridefunnel.operators.users import user_flags
 from ridefunnel.plans import jobs
@@ -400,6 +400,21 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.demand_forecast_job(spark, data_dir, new_work_dir(spark, "forecast"))
 
 
+def ab_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions of new users under two app variants."""
+    return jobs.ab_test_job(spark, data_dir, new_work_dir(spark, "ab-test"))
+
+
+def rider_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each rider returned in the last four weeks, learned from earlier ones."""
+    return jobs.rider_return_job(spark, data_dir, new_work_dir(spark, "returns"))
+
+
+def rider_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders in four segments by rides, spending and recency."""
+    return jobs.rider_segments_job(spark, data_dir, new_work_dir(spark, "segments"))
+
+
 def ride_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per ride, upserted into a ride table."""
     path = new_work_dir(spark, "rides")
@@ -460,3 +475,8 @@ def platform_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and word pairs with their share of low-rated and of high-rated reviews."""
     return terms.complaint_terms(read_table(spark, data_dir, "reviews"))
+
+
+def first_ride_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per number of requests until their first finished ride."""
+    return attempts.first_ride_attempts(_rides(spark, data_dir))
