@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridefunnel.functions.medians import with_median
 from ridefunnel.functions.scalars import elapsed_micros
 from ridefunnel.operators.snapshot import fold_snapshots
+from ridefunnel.session import checkpoint_root
 
 
 def numbered_attempts(rides: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def numbered_attempts(rides: DataFrame) -> DataFrame:
 
 def first_ride_attempts(rides: DataFrame) -> DataFrame:
     """Users per attempt number and outcome, those who stopped there, and the median hours until they tried again."""
-    attempts, keys = numbered_attempts(rides), ["attempt", "outcome"]
+    checkpoint_root(rides.sparkSession)
+    attempts, keys = numbered_attempts(rides).checkpoint(), ["attempt", "outcome"]  # Read for the counts and each median step.
     stopped = F.count_if(F.col("micros").isNull() & (F.col("outcome") != "completed"))
     totals = attempts.groupBy(*keys).agg(F.count("*").alias("users"), stopped.alias("stopped"))
     return with_median(totals, attempts, keys, "micros").select(
