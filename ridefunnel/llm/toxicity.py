@@ -23,7 +23,7 @@ from ridefunnel.llm import exchange, hashing
 
 FIT_ROWS = 20_000
 FOLDS = 2
-WIDTH = 1 << 18
+WIDTH = 1 << 20
 STEM = 5
 LEAST_Z = 4.0
 # 0: white space, 1: letters, digits and bytes of other alphabets, 2: signs.
