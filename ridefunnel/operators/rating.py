@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RATINGS = (1, 2, 3, 4, 5)
+# Tells the model of all five classes, also where only some ratings occur.
+LABELS = {"ml_attr": {"type": "nominal", "vals": [str(rating) for rating in RATINGS]}}
 HASH_FEATURES = 1 << 16
 HOLDOUT_EVERY = 5
 
@@ -34,7 +36,8 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with a rating, with ``text`` (missing text as ``nan``) and a 0-based ``label``."""
     return (reviews.where(F.col("rating").isNotNull())
             .withColumn("text", F.lower(F.coalesce(F.col("review").cast("string"), F.lit("nan"))))
-            .withColumn("label", (F.col("rating") - F.lit(RATINGS[0])).cast("double")))
+            .withColumn("label", (F.col("rating") - F.lit(RATINGS[0])).cast("double"))
+            .withMetadata("label", LABELS))
 
 
 def holdout_split(labelled: DataFrame, every: int = HOLDOUT_EVERY) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +51,16 @@ def return_probability(activity: DataFrame, until: date) -> DataFrame:
     """
     monthly = DAYS_AHEAD * F.col("requests") / (F.col("known_days") + 14)
     missed = F.sqrt(F.least(F.col("idle_days") / DAYS_AHEAD * monthly, F.lit(20.0)))
-    features = array_to_vector(F.array(F.log1p("idle_days"), F.log1p("requests"), F.log1p("known_days"), F.log(monthly), missed))
-    rows = activity.withColumns({"features": features, "label": F.col("returned").cast("double")})
-    learned = rows.where(F.col("until").isin([until - timedelta(days=DAYS_AHEAD * i) for i in range(1, LEARNED_WINDOWS + 1)]))
-    asked = rows.where(F.col("until") == F.lit(until))
+    features = [F.log1p("idle_days"), F.log1p("requests"), F.log1p("known_days"), F.log(monthly), missed]
+    learned = activity.where(F.col("until").isin([until - timedelta(days=DAYS_AHEAD * i) for i in range(1, LEARNED_WINDOWS + 1)]))
+    asked = activity.where(F.col("until") == F.lit(until))
     if learned.isEmpty():
-        return asked.select(*activity.columns, F.lit(0.5).alias("return_probability"))
-    model = LogisticRegression(regParam=1e-3, maxIter=100).fit(learned.select("features", "label"))
-    chances = vector_to_array("probability")
-    chance = F.get(chances, F.lit(1)) if model.numClasses > 1 else F.lit(0.0)
-    return model.transform(asked).select(*activity.columns, chance.alias("return_probability"))
+        return asked.withColumn("return_probability", F.lit(0.5))
+    model = LogisticRegression(regParam=1e-3, maxIter=100).fit(
+        learned.select(array_to_vector(F.array(*features)).alias("features"), F.col("returned").cast("double").alias("label")))
+    # A two-class model cannot be sent to tasks once the session has observed metrics, so its formula is.
+    margin = sum((F.lit(float(w)) * x for w, x in zip(model.coefficients, features)), F.lit(float(model.intercept)))
+    return asked.withColumn("return_probability", 1 / (1 + F.exp(-margin)))
 
 
 def return_errors(predicted: DataFrame) -> DataFrame:

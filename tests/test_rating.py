@@ -1,5 +1,6 @@
 """Rating model: held-out accuracy against always guessing the most frequent rating."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import rating
@@ -39,3 +40,13 @@ def test_nothing_to_predict_or_to_learn_from(spark):
     assert rating.rating_from_review_text(spark.createDataFrame([(1, 5, "good")], schema)).count() == 0
     only_held_out = spark.createDataFrame([(5, 4, "good"), (10, None, "bad")], schema)
     assert [tuple(r) for r in rating.rating_from_review_text(only_held_out).collect()] == [(5, 4, None)]
+
+
+def test_two_ratings_are_learned_after_metrics_were_observed(spark):
+    """The reviews are made up for this test."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [(i, 1 + i % 2, "a fine trip" if i % 2 else "a dirty car") for i in range(1, 41)]
+    found = rating.rating_from_review_text(spark.createDataFrame(rows, "review_id long, rating int, review string")).collect()
+    assert len(found) == 8 and all(r.rating == r.predicted_rating for r in found)

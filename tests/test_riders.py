@@ -2,9 +2,11 @@
 
 import math
 import os
+from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import attempts, experiment, riders
@@ -57,6 +59,23 @@ def test_returns_do_not_depend_on_held_out_requests(spark, sf001, tmp_path):
     assert chances[0] == chances[1]
 
 
+def test_returns_are_predicted_after_metrics_were_observed(spark):
+    day = lambda n: at(8, 0) + timedelta(days=n)
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [{"ride_id": 100 * u + n, "user_id": u, "request_ts": day(n)} for u in range(6) for n in range(0, 150, 7 if u % 2 else 100)]
+    activity = riders.rider_activity(table(spark, "ride_requests", *rows), day(149).date())
+    often, seldom = ([r.return_probability for r in riders.return_probability(activity, day(121).date()).collect()
+                      if r.user_id % 2 == odd] for odd in (1, 0))
+    assert len(often) == len(seldom) == 3 and min(often) > max(seldom)
+    # Everyone comes back from every date: there is one class to learn from.
+    always = activity.withColumn("returned", F.lit(True))
+    assert {r.return_probability for r in riders.return_probability(always, day(121).date()).collect()} == {1.0}
+    never = activity.withColumn("returned", F.lit(False))
+    assert {r.return_probability for r in riders.return_probability(never, day(121).date()).collect()} == {0.0}
+
+
 def cost(points, segments):
     return sum(((points[segments == s] - points[segments == s].mean(axis=0)) ** 2).sum() for s in set(segments))
 
