@@ -37,3 +37,29 @@ def test_ties_between_vectors_of_one_direction_go_to_the_smaller_id(spark):
     table = spark.createDataFrame(rows + [(200 + i, [4.0, 3.0 + i]) for i in range(70)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).filter("query_id in (0, 50)").orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, i, 1.0) for i in range(1, 6)] + [(50, i, 1.0) for i in range(5)]
+
+
+def test_unclustered_vectors_in_full_shards_and_small_batches(spark):
+    """Queries arrive in many batches, several shards share a task, and some vectors are shorter than the others."""
+    vectors = np.random.default_rng(3).normal(size=(9000, 48))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(20000 + i, [1.0, float(i)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions")}
+    try:
+        for name, value in zip(before, ("70", "2")):
+            spark.conf.set(name, value)
+        found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = {}
+    for r in found:
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert got[20000] == {20001, 20002, 20003, 20004, 20005} and len(got) == 182
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for query in range(0, 9000, 50):
+        score = unit @ unit[query]
+        score[query] = -2
+        hits += len(got[query] & set(np.argsort(-score)[:5].tolist()))
+    assert hits >= 0.97 * 5 * 180
