@@ -15,6 +15,10 @@ one nearest to the common text, which settles a bucket of true copies in one
 pass over its members.  Where classes that meet through buckets are then still in
 different components, all of them are compared, block by block, so that no link
 is lost.
+
+Tables of keys and class numbers take far more memory than their files suggest, and
+Spark would send them whole to every executor.  Joins of such tables therefore ask
+for a merge join.
 """
 
 from __future__ import annotations
@@ -81,7 +85,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(used: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """One text of each class that occurs in ``used``."""
-    wanted = classes.join(used.select("class").distinct(), "class").select(
+    wanted = classes.join(used.select("class").distinct().hint("merge"), "class").select(
         "class", F.col("member.doc_id").alias("id"), F.col("member.text_hash").alias("hash"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["hash"]))
     return texts.select("class", "text").dropDuplicates(["class"])  # Repeated rows share an id and a text.
@@ -91,7 +95,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     """The pairs of classes whose full shingle sets are similar."""
     texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, docs).repartition("class")
     side = lambda c: texts.select(F.col("class").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    return pairs.hint("merge").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _similar, "a long, b long")
 
 
@@ -131,7 +135,7 @@ def _compared_in_blocks(clusters: DataFrame, roots: DataFrame, classes: DataFram
     class is sent once for each block and pairs are never rows.
     """
     placed = clusters.select(F.col("node").alias("class"), F.col("root").alias("cluster")).join(
-        roots.select(F.col("node").alias("class"), F.col("root").alias("own")), "class", "left").withColumn(
+        roots.select(F.col("node").alias("class"), F.col("root").alias("own")).hint("merge"), "class", "left").withColumn(
         "own", F.coalesce("own", "class"))
     mixed = placed.groupBy("cluster").agg(F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
     mixed = mixed.filter("low < high").select("cluster", F.ceil(F.col("n") / BLOCK_CLASSES).alias("blocks"))
@@ -139,7 +143,7 @@ def _compared_in_blocks(clusters: DataFrame, roots: DataFrame, classes: DataFram
         "class", "cluster", F.pmod(F.xxhash64("class"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     members = members.select("class", "cluster", *_ordered("block", "other"))
-    return members.join(_texts(members, classes, docs), "class").groupBy("cluster", "a", "b").applyInArrow(
+    return members.hint("merge").join(_texts(members, classes, docs), "class").groupBy("cluster", "a", "b").applyInArrow(
         _link_block, "a long, b long")
 
 
@@ -172,10 +176,10 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     entries = classes.select("class", F.explode(
         F.transform(F.sequence(F.lit(0), F.lit(len(TABLES) - 1)), key)).alias("key"))
     buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(entries.join(buckets, "key"), "shared")
+    shared = stored(entries.join(buckets.hint("merge"), "key"), "shared")
     company = shared.groupBy("class").agg(F.sum("n").alias("company"))
-    hubs = shared.join(company, "class").groupBy("key").agg(F.max(F.struct("company", "class")).alias("hub"))
-    pairs = shared.join(hubs, "key").filter(F.col("class") != F.col("hub.class"))
+    hubs = shared.join(company.hint("merge"), "class").groupBy("key").agg(F.max(F.struct("company", "class")).alias("hub"))
+    pairs = shared.join(hubs.hint("merge"), "key").filter(F.col("class") != F.col("hub.class"))
     pairs = stored(pairs.select(*_ordered("class", "hub.class")).distinct(), "pairs")
     links = stored(_confirmed(pairs, classes, docs), "links")
     clusters, roots = connected_twice(pairs, links)
@@ -184,7 +188,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         roots = connected(more.union(roots))
 
-    rooted = classes.join(roots, classes["class"] == roots["node"], "left").select(
+    rooted = classes.join(roots.hint("merge"), classes["class"] == roots["node"], "left").select(
         "digest", F.coalesce("root", "class").alias("root"), "member")
     least = rooted.groupBy("root").agg(F.min("member").alias("first"))
     found = signed.join(rooted.join(least, "root").select("digest", "first"), "digest", "left")

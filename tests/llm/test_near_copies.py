@@ -58,6 +58,20 @@ def test_repeated_rows_and_rows_without_id(spark):
         (5, 5, True), (5, 5, True), (9, 5, False), (None, None, True), (None, 5, False)]
 
 
+def test_tables_of_keys_are_not_sent_whole_to_every_task(spark, monkeypatch):
+    """A document has 91 keys, so that even a small corpus has more of them than a task can hold."""
+    plans, store = {}, near_copies.stored
+
+    def spy(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+    monkeypatch.setattr(near_copies, "stored", spy)
+    docs = spark.createDataFrame([(i, f"these made up words are in all {i // 2} texts") for i in range(8)],
+                                 "doc_id long, text string")
+    link_near_copies(docs)
+    assert all("BroadcastHashJoin" not in plans[label] for label in ("shared", "pairs"))
+
+
 def test_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
