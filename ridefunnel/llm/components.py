@@ -21,7 +21,9 @@ def connected(edges: DataFrame) -> DataFrame:
     Each step first links every node to the smallest neighbour of its smaller
     neighbours, which at least halves the distances, and then the smaller
     neighbours of a node to its smallest one; it ends when the edges no longer
-    change.  Nodes without an edge are not returned.
+    change.  Nodes without an edge are not returned.  Edges that share few nodes are
+    stored in so little space that Spark would take them for a small table and send them
+    whole to every executor, so the joins ask to be merge joins.
     """
     state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     lowest = lambda e: e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
@@ -29,9 +31,9 @@ def connected(edges: DataFrame) -> DataFrame:
                    .filter("a > b").distinct(), "edges")
     before = state(edges)
     while True:
-        near = edges.join(lowest(edges), F.col("b") == F.col("node"), "left").select(
+        near = edges.join(lowest(edges).hint("merge"), F.col("b") == F.col("node"), "left").select(
             "a", F.coalesce("low", "b").alias("b"))
-        moved = near.join(lowest(near), F.col("a") == F.col("node")).select(
+        moved = near.join(lowest(near).hint("merge"), F.col("a") == F.col("node")).select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
             .alias("edge")).select("edge.*")
         edges = stored(moved.filter("a > b").distinct(), "edges")
