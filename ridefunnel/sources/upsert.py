@@ -31,9 +31,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def write_dynamic(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions of ``path`` present in ``df``."""
-    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_dynamic(df: DataFrame, path: str, partition_col: str, folders: int) -> None:
+    """Overwrite only the partitions of ``path`` present in ``df``, of which there are about ``folders``.
+
+    Most of the time goes into making files, so each folder gets one, and as many tasks as folders write them.
+    """
+    (df.repartition(folders, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -52,7 +55,7 @@ def merge_partitions(new: DataFrame, path: str, partition_col: str,
     if not touched:
         return
     merged = combine(stored_partitions(spark, path, new.schema, partition_col, touched), new)
-    write_dynamic(merged.select(*new.columns).checkpoint(), path, partition_col)
+    write_dynamic(merged.select(*new.columns).checkpoint(), path, partition_col, len(touched))
 
 
 def stored_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: list) -> DataFrame:

@@ -34,6 +34,7 @@ from ridefunnel.functions.text import Lexicon
 from ridefunnel.operators import sentiment
 from ridefunnel.operators.funnel import FIVE_STEPS
 from ridefunnel.operators.users import APPROVED
+from ridefunnel.session import new_work_dir
 from ridefunnel.sources.tables import conform
 from ridefunnel.sources.upsert import merge_partitions, table_exists
 
@@ -98,8 +99,15 @@ def approved_revenue_stream(payments: DataFrame, sink: str, checkpoint: str,
              F.col("o.ride_id").eqNullSafe(F.col("n.ride_id"))], "left_anti")
         return kept.unionByName(new)
 
+    session = payments.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.select(*keys, "charges", "usd"), sink, "charge_date", combine)
+        # A stateful stream runs its batches without adaptive execution, so the merge reads
+        # the new totals back in the session that started the stream.
+        changed = batch.select(*keys, "charges", "usd")
+        path = new_work_dir(session, "changed")
+        changed.repartition(session.sparkContext.defaultParallelism).write.parquet(path)
+        merge_partitions(session.read.schema(changed.schema).parquet(path), sink, "charge_date", combine)
 
     writer = per_ride.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)

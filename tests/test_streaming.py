@@ -83,6 +83,17 @@ def test_approved_revenue_folds_late_charges_into_their_day(spark):
     assert got == {"2024-03-01": (4, 2, 23.5), "2024-03-02": (1, 1, 0.0)}
 
 
+def test_a_batch_of_charges_writes_one_file_for_each_day(spark):
+    src, sink, ckpt = (new_work_dir(spark, n) for n in ("src", "sink", "ckpt"))
+    charges = [(i, i, 1.0, "Approved", datetime(2024, 3, 1 + i % 3, 10)) for i in range(60)]
+    _run(lambda: live.approved_revenue_stream(
+        live.read_table_stream(spark, os.path.join(src, "*", "*.parquet"), "payments", PAYMENTS),
+        sink, ckpt, available_now=True), [spark.createDataFrame(charges, PAYMENTS)], src)
+    files = [r.file for r in spark.read.parquet(sink).select(F.input_file_name().alias("file")).distinct().collect()]
+    assert len(files) == 3
+    assert [r.approved_rides for r in live.read_approved_revenue(spark, sink).collect()] == [20, 20, 20]
+
+
 def test_revenue_without_approved_charges(spark):
     src, sink, ckpt = (new_work_dir(spark, n) for n in ("src", "sink", "ckpt"))
     assert live.read_approved_revenue(spark, sink).count() == 0
