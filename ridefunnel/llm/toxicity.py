@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridefunnel.llm import exchange, hashing
+from ridefunnel.llm.components import stored
 
 FIT_ROWS = 20_000
 FOLDS = 2
@@ -162,8 +163,8 @@ def predict_chain(docs: DataFrame, labels: DataFrame, chain: list[str], fit_rows
     known = labels.select("doc_id", *[F.col(c).cast("double").alias(f"is_{i}") for i, c in enumerate(chain)]).dropna()
     share = min(1.0, fit_rows / max(known.count(), 1))
     known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select("doc_id", "text").join(known, "doc_id").withColumn(
-        "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").withColumn(
+        "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))), "sample")
     shape = (FOLDS, len(chain) + 1, WIDTH + 1)
     partial = sample.mapInArrow(_count(len(chain)), "counts binary").repartition(8).mapInArrow(_add_up, "counts binary")
     counts = sum((exchange.unpack(bytes(r.counts), np.int64).reshape(shape) for r in partial.collect()), np.zeros(shape, np.int64))

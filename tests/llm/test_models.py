@@ -76,3 +76,22 @@ def test_chances_passed_along_the_chain_are_those_of_unseen_rows():
     known = toxicity.chain_chances(found[:1], [first])[:, 0]
     assert np.corrcoef(known, noise)[0, 1] > 0.7
     assert abs(second[40]) < 2, "the second model must not trust chances that only known rows have"
+
+
+def test_documents_are_not_shuffled_to_find_the_labelled_sample(spark, monkeypatch):
+    """With automatic broadcasts off, as for a table of labels too large for them."""
+    plans, store = [], toxicity.stored
+
+    def spy(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+    monkeypatch.setattr(toxicity, "stored", spy)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(8)], "doc_id long, text string")
+        labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, toxic int")
+        assert toxicity.predict_chain(docs, labels, ["toxic"]).count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans and all("SortMergeJoin" not in plan for plan in plans)
