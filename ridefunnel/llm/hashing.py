@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 21
+SMALL_BLOCK_BYTES = 1 << 19  # For work that needs many numbers for each byte.
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -50,7 +51,7 @@ def _power_table(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo the prime for i below ``count``."""
     table = _powers.get(base)
     if table is None or len(table) < count:
-        size = 1 << max(21, (count - 1).bit_length())
+        size = 1 << max(16, (count - 1).bit_length())
         table = np.ones(size, np.uint64)
         filled = 1
         while filled < size:

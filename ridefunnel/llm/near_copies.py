@@ -48,7 +48,7 @@ _MULTIPLIERS[0] |= np.uint64(1)
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text in ascending order."""
     data, bounds = hashing.text_bytes(texts)
-    for first, last in hashing.blocks(bounds):
+    for first, last in hashing.blocks(bounds, hashing.SMALL_BLOCK_BYTES):
         block = hashing.LOWER[data[bounds[first]:bounds[last]]]
         words, firsts = hashing.word_hashes(block, bounds[first:last + 1] - bounds[first])
         runs = hashing.run_hashes(words, SHINGLE)

@@ -35,7 +35,7 @@ KIND = np.where(hashing.IS_SPACE, 0, np.where(np.isin(np.arange(256), [
 def cells(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of documents: their number, and document and cell of every distinct feature."""
     data, bounds = hashing.text_bytes(texts)
-    for first, last in hashing.blocks(bounds):
+    for first, last in hashing.blocks(bounds, hashing.SMALL_BLOCK_BYTES):
         own = bounds[first:last + 1] - bounds[first]
         block = hashing.LOWER[data[bounds[first]:bounds[last]]]
         kind = KIND[block]
