@@ -24,6 +24,7 @@ for a merge join.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -38,6 +39,7 @@ from ridefunnel.llm.components import connected, connected_twice, stored
 SHINGLE = 5
 PERCENT = 75
 COLLECTIONS, PER_COLLECTION = 14, 2
+SPREAD_CLASSES = 8192
 BLOCK_CLASSES = 256
 BLOCK_COLUMNS = 20_000
 TABLES = list(combinations(range(COLLECTIONS), 2))
@@ -83,6 +85,19 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """The key of each class in every table, as ``class`` and ``key``.
+
+    There are many times more keys than classes, and nearly all differ, so a task that counts
+    them holds them all.  The classes are therefore dealt into tasks of ``SPREAD_CLASSES``.
+    """
+    firsts, seconds = (F.lit([t[i] for t in TABLES]) for i in (0, 1))
+    key = lambda t: F.xxhash64(t, F.col("sketch")[firsts[t]], F.col("sketch")[seconds[t]])
+    dealt = classes.select("class", "sketch").repartition(math.ceil(classes.count() / SPREAD_CLASSES) or 1)
+    return dealt.select("class", F.explode(
+        F.transform(F.sequence(F.lit(0), F.lit(len(TABLES) - 1)), key)).alias("key"))
+
+
 def _texts(used: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """One text of each class that occurs in ``used``."""
     wanted = classes.join(used.select("class").distinct().hint("merge"), "class").select(
@@ -171,10 +186,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         F.first("sketch").alias("sketch"))
         .withColumn("class", F.monotonically_increasing_id()), "classes")
 
-    firsts, seconds = (F.lit([t[i] for t in TABLES]) for i in (0, 1))
-    key = lambda t: F.xxhash64(t, F.col("sketch")[firsts[t]], F.col("sketch")[seconds[t]])
-    entries = classes.select("class", F.explode(
-        F.transform(F.sequence(F.lit(0), F.lit(len(TABLES) - 1)), key)).alias("key"))
+    entries = _table_keys(classes)
     buckets = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(entries.join(buckets.hint("merge"), "key"), "shared")
     company = shared.groupBy("class").agg(F.sum("n").alias("company"))

@@ -81,3 +81,12 @@ def test_a_class_has_one_text_however_often_its_row_is_repeated(spark):
         "text_hash", F.xxhash64("text"))
     one = docs.limit(1).select(F.lit(1).alias("class"), F.struct("doc_id", "text_hash").alias("member"))
     assert near_copies._texts(one, one, docs).count() == 1
+
+
+def test_keys_are_dealt_into_tasks_of_bounded_size(spark, monkeypatch):
+    """A task holds all the keys that it counts, 91 for each class."""
+    monkeypatch.setattr(near_copies, "SPREAD_CLASSES", 50)
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(near_copies.COLLECTIONS)), lambda i: F.xxhash64("id", i))
+    keys = near_copies._table_keys(spark.range(0, 400, 1, 1).select(F.col("id").alias("class"), sketch.alias("sketch")))
+    sizes = [r["count"] for r in keys.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == keys.distinct().count() == 400 * 91 and max(sizes) <= 50 * 91
