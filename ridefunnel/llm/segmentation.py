@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridefunnel.llm import hashing
 
 SPACE_MARK = "▁"
+SLOT_BITS = 20
 
 
 def default_model() -> str:
@@ -31,6 +32,19 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _first_place(numbers: np.ndarray, place: np.ndarray, is_before: np.ufunc, goals: np.ndarray) -> np.ndarray:
+    """Moves each place on past the ``numbers``, which ascend from there, that come before its goal.
+
+    The places begin so near to their goals that this reads far less memory than a binary search.
+    """
+    place = place.copy()
+    late = np.flatnonzero(is_before(numbers[place], goals))
+    while len(late):
+        place[late] += 1
+        late = late[is_before(numbers[place[late]], goals[late])]
+    return place
+
+
 class PieceLattice:
     """Encodes and decodes blocks of text with the pieces of a SentencePiece model."""
 
@@ -50,24 +64,38 @@ class PieceLattice:
                 keys[i] = self.bytes_of[-1]
         data = np.frombuffer(b"".join(keys.values()), np.uint8)
         ends = np.cumsum([len(k) for k in keys.values()])
-        hashes = hashing.span_hash(hashing.prefix_sums(data), np.concatenate([[0], ends[:-1]]), ends)
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array(list(keys))[order]
+        self._index_beginnings(data, ends, np.array(list(keys)))
         self.longest = max(len(k.decode()) for k in keys.values())
         inner = data[:-1][(data[1:] == 32) & ~np.isin(np.arange(1, len(data)), ends)]
         self.before_space = np.isin(np.arange(256), inner)
 
+    def _index_beginnings(self, data: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> None:
+        """Hashes of all beginnings of pieces in ascending order, with the id of those that are whole pieces, else -1."""
+        stops = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))[1:]
+        piece = np.searchsorted(ends, stops)
+        hashes = hashing.span_hash(hashing.prefix_sums(data), np.concatenate([[0], ends[:-1]])[piece], stops)
+        self.hashes, which = np.unique(hashes, return_inverse=True)
+        self.ids = np.full(len(self.hashes) + 1, -1)
+        whole = stops == ends[piece]
+        self.ids[which[whole]] = ids[piece[whole]]
+        slots = np.arange(1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS)
+        self.slots = np.searchsorted(self.hashes, slots)
+        self.hashes = np.append(self.hashes, np.uint64(2**64 - 1))
+
     def _arcs(self, data: np.ndarray, chars: np.ndarray, room: np.ndarray):
         """Start, length in characters and id of every piece that fits; -1 for single characters without one."""
-        sums, found = hashing.prefix_sums(data), []
-        for length in range(1, min(self.longest, int(room.max(initial=0))) + 1):
-            at = np.flatnonzero(room >= length)
+        sums, found, at = hashing.prefix_sums(data), [], np.arange(len(room))
+        for length in range(1, self.longest + 1):
+            at = at[room[at] >= length]
+            if length > 1 and not len(at):
+                break
             keys = hashing.span_hash(sums, chars[at], chars[at + length])
-            place = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
-            known = self.hashes[place] == keys
-            ids = np.where(known, self.ids[place], -1)
-            used = known | (length == 1)
+            place = _first_place(self.hashes, self.slots[keys >> np.uint64(64 - SLOT_BITS)], np.less, keys)
+            begins = self.hashes[place] == keys
+            ids = np.where(begins, self.ids[place], -1)
+            used = (ids >= 0) | (length == 1)
             found.append((at[used], np.full(int(used.sum()), length), ids[used]))
+            at = at[begins]  # Only where a piece begins so can a longer one fit.
         return (np.concatenate(x) for x in zip(*found))
 
     @staticmethod
@@ -128,7 +156,8 @@ class PieceLattice:
         running -= np.repeat(running[group] - share[group], np.diff(np.append(group, len(share))))
         last = np.append(group[1:], len(share)) - 1
         running[last] = 1.0
-        ladder = target + running
+        lowest = np.zeros(len(total), np.int64)
+        lowest[target[group]] = group
 
         document = np.searchsorted(bounds, starts, "right") - 1
         noise = hashing.blend(seeds[document], (starts - bounds[document]).astype(np.uint64))
@@ -140,7 +169,7 @@ class PieceLattice:
                 break
             noise[active] = hashing.mix(noise[active] + np.uint64(step + 1))
             chance = (noise[active] >> np.uint64(24)).astype(np.float64) / 2.0**40
-            arc = np.minimum(np.searchsorted(ladder, at[active] + chance * (1 - 1e-9), "right"), len(ladder) - 1)
+            arc = _first_place(running, lowest[at[active]], np.less_equal, chance)
             drawn.append((active, np.full(len(active), -step), ids[arc], letters[start[arc]], letters[start[arc] + 1]))
             at[active] = source[arc]
         owner, step, ids, first, end = (np.concatenate(x) for x in zip(*drawn))

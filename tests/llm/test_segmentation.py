@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from ridefunnel.llm import segmentation
+from ridefunnel.llm import hashing, segmentation
 
 TEXTS = ["The quick brown fox", " two  spaces ", None, "", "日本語 ▁ literal mark", "line\nbreak\ttab", "x" * 5000, "é" * 99,
          "\x00 nul", "emoji 🎉🎉 end", "The quick brown fox"]
@@ -58,3 +58,18 @@ def test_pieces_of_several_spaces_are_drawn():
     ids, _ = lattice.sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.zeros(1, np.uint64))
     assert b"".join(lattice.bytes_of[i] for i in ids) == text
     assert any(lattice.bytes_of[i].startswith(b"  ") for i in ids)
+
+
+def test_longer_pieces_are_looked_for_only_where_one_begins(monkeypatch):
+    """Looking up every length at every character took more time than all other steps together."""
+    lattice = segmentation.PieceLattice(segmentation._read(None))
+    looked_up, span_hash = [], hashing.span_hash
+
+    def spy(sums, starts, ends):
+        looked_up.append(len(starts))
+        return span_hash(sums, starts, ends)
+    monkeypatch.setattr(hashing, "span_hash", spy)
+    text = "qxzjkvwq" * 500
+    ids, _ = lattice.sample(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), np.zeros(1, np.uint64))
+    assert b"".join(lattice.bytes_of[i] for i in ids).decode() == text
+    assert sum(looked_up) < 4 * len(text) < lattice.longest * len(text)
