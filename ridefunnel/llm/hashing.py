@@ -51,7 +51,7 @@ def _power_table(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo the prime for i below ``count``."""
     table = _powers.get(base)
     if table is None or len(table) < count:
-        size = 1 << max(16, (count - 1).bit_length())
+        size = max(_STRIDE, 1 << (count - 1).bit_length())
         table = np.ones(size, np.uint64)
         filled = 1
         while filled < size:
@@ -62,14 +62,25 @@ def _power_table(base: int, count: int) -> np.ndarray:
     return table
 
 
+def _split_powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``base`` within a stride, and those at which each stride of ``count`` numbers begins.
+
+    Their products are all ``count`` powers.  A worker keeps its tables, so a whole one would
+    hold memory for the longest text it has seen, many times the size of that text.
+    """
+    return _power_table(base, _STRIDE), _power_table(pow(base, _STRIDE, _PRIME), count // _STRIDE + 1)
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running sums of both polynomials; ``span_hash`` reads the hash of any span from them."""
     sums = np.zeros((2, len(data) + 1), np.uint64)
     for base, values, own in zip(_BASES, _VALUES, sums):
-        powers = _power_table(base, len(data))
+        within, strides = _split_powers(base, len(data))
         for at in range(0, len(data), _STRIDE):
             part = values[data[at:at + _STRIDE]]
-            part *= powers[at:at + len(part)]
+            part *= within[:len(part)]
+            _fold(part)
+            part *= strides[at // _STRIDE]
             np.cumsum(_fold(part), out=part)
             np.add(part, own[at], out=own[at + 1:at + 1 + len(part)])
     return sums
@@ -79,13 +90,15 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     """Hash of the bytes from each start up to its end."""
     both = np.zeros(len(starts), np.uint64)
     for base, own in zip(_BASES, sums):
-        inverse = _power_table(pow(base, -1, _PRIME), len(own))
+        within, strides = _split_powers(pow(base, -1, _PRIME), len(own))
         for at in range(0, len(starts), _STRIDE):
             first = starts[at:at + _STRIDE]
             span = own[ends[at:at + _STRIDE]]
             span -= own[first]
             _fold(_fold(span))
-            span *= inverse[first]
+            span *= within[first % _STRIDE]
+            _fold(span)
+            span *= strides[first // _STRIDE]
             _fold(_fold(span))
             span[span >= _PRIME] -= np.uint64(_PRIME)
             both[at:at + _STRIDE] <<= np.uint64(32)
