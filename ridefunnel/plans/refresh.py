funnel_dataset_incremental_refresh: find the touched dates once

Symptom: a refresh worked out the touched download dates anew for each of the three places that use them.
Evidence: the executed plan held the joins of new rows with signups and rides three times; over 0.09 GB the query ran 78 exchanges and shuffled 332 MB.
Fix: the dates, a row for each day at most, are written to the work folder and read back by the recomputation, so downloads are also no longer shuffled by date to meet them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1355 -> 766 s, shuffle 3.48 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 6.67 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 436 MB; at 6 GB of input CPU 4364 -> 3268 s, shuffle 21.44 -> 14.73 GB, spill 19.84 -> 13.05 GB, read 69.51 -> 39.84 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1060 -> 1059 s, shuffle 3.56 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 6.65 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridefunnel.operators import dataset
+from ridefunnel.session import new_work_dir
 from ridefunnel.sources.export import read_partitioned, write_partitioned
 
 TABLES = ("app_downloads", "signups", "ride_requests", "payments", "reviews")
@@ -67,10 +68,13 @@ def refresh_funnel_dataset(full: dict[str, DataFrame], increment: dict[str, Data
     increment); ``increment`` holds only the new rows.  Returns the whole
     dataset as read back.
     """
-    dates = touched_download_dates(full, increment)
-    rows = recompute_dates(full, dates)
+    spark = full["app_downloads"].sparkSession
+    # The recomputation uses the dates in several places; stored, they are found once, and the planner sees how few they are.
+    dates, found = touched_download_dates(full, increment), new_work_dir(spark, "touched-dates")
+    dates.write.parquet(found)
+    rows = recompute_dates(full, spark.read.schema(dates.schema).parquet(found))
     write_partitioned(rows, path, "download_dt", replace_all=False)
-    return read_partitioned(full["app_downloads"].sparkSession, path, rows.schema)
+    return read_partitioned(spark, path, rows.schema)
 
 
 def publish_funnel_dataset(tables: dict[str, DataFrame], path: str) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from ridefunnel.operators import snapshot
+from ridefunnel.operators import dataset, snapshot
 from ridefunnel.plans import jobs, refresh, reports
 from ridefunnel.session import new_work_dir
-from ridefunnel.sources.tables import SchemaError, read_table
+from ridefunnel.sources.tables import SCHEMAS, SchemaError, read_table
 
 CASES = [
     ("funnel_dashboard_export", jobs.FUNNEL_DASHBOARD_EXPORT_SQL),
@@ -158,6 +158,29 @@ def test_incremental_refresh_equals_full_build(spark, sf001):
     assert all(_partition_files(path)[d] == before[d] for d in untouched)
 
 
+def test_refresh_finds_the_touched_dates_once(spark, monkeypatch):
+    """The dates reach the recomputation as stored rows; a missing date is one of them, and no new row changes no file."""
+    t, later = datetime(2024, 3, 1, 8), datetime(2024, 3, 2, 8)
+    rows = {"app_downloads": [("a", "ios", t), ("b", "ios", later), ("c", "web", None)],
+            "signups": [(1, "a", t, "18-24"), (2, "b", later, None), (3, "c", None, None), (4, None, t, None)],
+            "ride_requests": [(10, 1, t, t, t, t, None), (11, None, t, None, None, None, None)],
+            "payments": [(100, 10, 5.0, "Approved", t)], "reviews": [(200, None, 3, 5, None)]}
+    full = {n: spark.createDataFrame(rows[n], SCHEMAS[n]) for n in refresh.TABLES}
+    none = {n: df.where("false") for n, df in full.items()}
+    path, given, recompute = new_work_dir(spark, "refresh"), [], refresh.recompute_dates
+    refresh.publish_funnel_dataset({**full, "reviews": none["reviews"]}, path)
+    before = _partition_files(path)
+    monkeypatch.setattr(refresh, "recompute_dates", lambda tables, dates: given.append(dates) or recompute(tables, dates))
+    refresh.refresh_funnel_dataset(full, none, path)
+    assert _partition_files(path) == before
+    got = refresh.refresh_funnel_dataset(full, {**none, "reviews": full["reviews"]}, path)
+    assert [r.download_dt for r in given[1].collect()] == [None]
+    assert "Join" not in given[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert _rows(got) == _rows(dataset.funnel_dataset(*[full[n] for n in refresh.TABLES]))
+    changed = {folder for folder, files in _partition_files(path).items() if files != before[folder]}
+    assert changed == {"download_dt=__HIVE_DEFAULT_PARTITION__"}
+
+
 def _partition_files(path):
     """Data files, with their modification times, of every partition folder."""
     out = {}
