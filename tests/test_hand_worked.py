@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridefunnel.operators import demand, metrics, segments
+from ridefunnel.operators import dataset, demand, metrics, segments
 from ridefunnel.sources.csv import read_csv_table, write_csv_table
 from ridefunnel.sources.tables import SCHEMAS
 from ridefunnel.sources.upsert import merge_partitions
@@ -34,6 +34,23 @@ def test_platforms(spark):
         ("ios", 2, 2, 3, 1, 7.5), ("web", 1, 0, 0, 0, 0.0)]
 
 
+def test_a_group_counts_a_shared_ride_once(spark):
+    """Users 1 and 2 of one group share a ride with user 3 of another; the plan works out who shares rides once."""
+    downloads = table(spark, "app_downloads", *[{"app_download_key": k, "platform": p, "download_ts": at(7, 0)}
+                                                for k, p in (("a", "ios"), ("b", "ios"), ("c", "web"))])
+    signups = table(spark, "signups", *[{"user_id": i, "session_id": k} for i, k in enumerate("abc", 1)])
+    own = {"ride_id": 11, "user_id": 1, "request_ts": at(9, 0), "cancel_ts": at(9, 1)}
+    rides = table(spark, "ride_requests", own, own, {"user_id": 2, "request_ts": at(9, 0)}, {"ride_id": 10, "user_id": 2},
+                  *[{"ride_id": 10, "user_id": user, "request_ts": at(8, 0)} for user in (1, 3, None)])
+    payments = table(spark, "payments", {"ride_id": 10, "charge_status": "Approved"})
+    reviews = table(spark, "reviews", {"ride_id": 10, "user_id": 2}, {"user_id": 2})
+    found = dataset.funnel_dataset(downloads, signups, rides, payments, reviews)
+    assert [(r.step, r.platform, r.users_count, r.count_rides) for r in found.collect()] == [
+        (0, "ios", 2, 0), (0, "web", 1, 0), (2, "ios", 2, 2), (2, "web", 1, 1), (4, "ios", 2, 1), (4, "web", 1, 1),
+        (5, "ios", 2, 1), (5, "web", 1, 1), (6, "ios", 1, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_trip_over_a_clock_change(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
