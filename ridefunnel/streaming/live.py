@@ -133,8 +133,9 @@ def live_funnel_stream(downloads: DataFrame, signups: DataFrame, rides: DataFram
 
     Rows are grouped by (step, id), which Spark reduces before the shuffle, so a
     very active account sends one row from each task and not one for each ride.
-    A batch appends the ids that it saw, and one seen in several batches is
-    counted once when the table is read.
+    State keeps the time of the batch that saw an id first, and only that batch
+    appends the id, so the table grows with the ids and not with their activity.
+    A clock set back can repeat an id, which is counted once when the table is read.
     """
     d = downloads.select(F.lit(FIVE_STEPS[0]).alias("step"),
                          F.col("app_download_key").cast("string").alias("id"))
@@ -144,9 +145,12 @@ def live_funnel_stream(downloads: DataFrame, signups: DataFrame, rides: DataFram
         F.struct(F.when(F.col("dropoff_ts").isNotNull(), F.lit(FIVE_STEPS[3])).alias("step"),
                  F.col("user_id").cast("string").alias("id")))).alias("e")).select("e.*")
     v = reviews.select(F.lit(FIVE_STEPS[4]).alias("step"), F.col("user_id").cast("string").alias("id"))
+    # In a stream the current time is that of the batch, also when the batch is run again.
+    now = F.unix_millis(F.current_timestamp())
     seen = (d.unionByName(s).unionByName(r).unionByName(v)
             .where(F.col("step").isNotNull() & F.col("id").isNotNull())
-            .groupBy("step", "id").agg(F.count(F.lit(1)).alias("rows")))
+            .withColumn("now", now)
+            .groupBy("step", "id").agg(F.min("now").alias("first_seen")).where(F.col("first_seen") == now))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select("step", "id").write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))

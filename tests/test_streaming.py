@@ -66,6 +66,7 @@ def test_live_funnel_counts_first_appearances(spark):
     got = {r["step"]: r["count"] for r in live.read_live_funnel(spark, sink).collect()}
     assert got == {"App_Downloads": 2, "Sign_Ups": 2, "Ride_Requests": 1, "Completed_Rides": 1,
                    "Reviews": 1}
+    assert spark.read.parquet(sink).count() == 7, "an id seen again is not written again"
 
 
 def test_approved_revenue_folds_late_charges_into_their_day(spark):
