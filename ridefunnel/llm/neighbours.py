op2_nearest_embeddings: prune the edges of many nodes at once

Symptom: finding nearest vectors took most of its time in Python, building the graph of each shard.
Evidence: in a profile of one shard of 4,000 vectors, half of the time that building took went into 27,816 separate calls that pruned one node each, and more into merging single lists of edges.
Fix: nodes are pruned in blocks of bounded size by the same rule, edges back are merged for a whole batch, and a search sorts a beam again only when a new node enters it.
Effect: at 0.6 GB of input CPU 368 -> 324 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7043 -> 5598 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 318 -> 307 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,6 +22,8 @@ DEGREE, BEAM, RELAX = 24, 64, 1.2
 # Twice the beam that builds the graph: on unclustered vectors of 64 numbers, 99% of the true neighbours are found, not 93%.
 SEARCH_BEAM = 128
 QUERIES_AT_ONCE = 500
+# Distances between candidates that pruning holds in memory at once.
+PRUNED_AT_ONCE = 100_000
 
 
 def beam_search(unit: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry: int, beam: int = BEAM) -> np.ndarray:
@@ -43,6 +45,9 @@ def beam_search(unit: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry:
         new = (met >= 0) & ~seen[active[:, None], met]
         seen[active[:, None], np.where(met >= 0, met, entry)] = True
         score = np.where(new, np.einsum("qrd,qd->qr", unit[met], queries[active]), -np.inf)
+        # Only a beam that a new node enters has to be sorted anew.
+        enters = (score > near[active, -1:]).any(axis=1)
+        active, met, new, score = active[enters], met[enters], new[enters], score[enters]
         everyone = np.concatenate([near[active], score], axis=1)
         best = np.argsort(-everyone, axis=1, kind="stable")[:, :beam]
         near[active] = np.take_along_axis(everyone, best, 1)
@@ -50,21 +55,54 @@ def beam_search(unit: np.ndarray, edges: np.ndarray, queries: np.ndarray, entry:
         done[active] = np.take_along_axis(np.concatenate([done[active], np.zeros_like(new)], axis=1), best, 1)
 
 
-def robust_prune(unit: np.ndarray, node: int, candidates: np.ndarray) -> np.ndarray:
-    """Up to ``DEGREE`` candidates, dropping those that a kept one is ``RELAX`` times closer to."""
-    candidates = np.unique(candidates[(candidates >= 0) & (candidates != node)])
-    far = 1 - unit[candidates] @ unit[node]
-    order = np.argsort(far, kind="stable")
-    candidates, far = candidates[order], far[order]
-    between = 1 - unit[candidates] @ unit[candidates].T
-    alive, kept = np.ones(len(candidates), bool), []
-    for i in range(len(candidates)):
-        if alive[i]:
-            kept.append(candidates[i])
-            if len(kept) == DEGREE:
-                break
-            alive &= RELAX * between[i] > far
-    return np.array(kept, np.int64)
+def robust_prune(unit: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Up to ``DEGREE`` candidates of each node, dropping those that a kept one is ``RELAX`` times closer to.
+
+    ``candidates`` has a sorted row for each node; -1 stands for none, there and in the result.
+    """
+    rows = np.arange(len(nodes))
+    usable = (candidates >= 0) & (candidates != nodes[:, None])
+    usable[:, 1:] &= candidates[:, 1:] != candidates[:, :-1]
+    far = np.where(usable, 1 - (unit[candidates] @ unit[nodes][:, :, None])[:, :, 0], np.inf)
+    order = np.argsort(far, axis=1, kind="stable")
+    candidates, far = np.take_along_axis(candidates, order, 1), np.take_along_axis(far, order, 1)
+    vectors = unit[candidates]
+    between = 1 - vectors @ vectors.transpose(0, 2, 1)
+    alive, kept = far < np.inf, np.full((len(nodes), DEGREE), -1)
+    for place in range(DEGREE):
+        nearest_left = alive.argmax(axis=1)
+        kept[:, place] = np.where(alive[rows, nearest_left], candidates[rows, nearest_left], -1)
+        alive &= RELAX * between[rows, nearest_left] > far
+        alive[rows, nearest_left] = False
+    return kept
+
+
+def prune_in_blocks(unit: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """:func:`robust_prune` of a few nodes at once, those with many candidates apart from the others."""
+    candidates, kept = np.sort(candidates, axis=1), np.full((len(nodes), DEGREE), -1)
+    sizes = (candidates >= 0).sum(axis=1)
+    order, begin = np.argsort(-sizes, kind="stable"), 0
+    while begin < len(order):
+        width = max(1, sizes[order[begin]])
+        block = order[begin:begin + max(1, PRUNED_AT_ONCE // (width * max(width, unit.shape[1])))]
+        kept[block] = robust_prune(unit, nodes[block], candidates[block, -width:])
+        begin += len(block)
+    return kept
+
+
+def add_edges_back(unit: np.ndarray, edges: np.ndarray, part: np.ndarray) -> None:
+    """Link the nodes that ``part`` points to back to it, pruning those that get more than ``DEGREE`` edges."""
+    ends = edges[part].ravel()
+    nodes = np.unique(ends[ends >= 0])
+    begins, ends = np.append(ends, np.repeat(nodes, DEGREE)), np.append(np.repeat(part, DEGREE), edges[nodes].ravel())
+    used = (begins >= 0) & (ends >= 0)
+    begins, ends = np.divmod(np.unique(begins[used] * len(unit) + ends[used]), len(unit))
+    first, sizes = np.unique(begins, return_index=True, return_counts=True)[1:]
+    wanted = np.full((len(nodes), max(DEGREE, sizes.max(initial=0))), -1)
+    wanted[np.repeat(np.arange(len(nodes)), sizes), np.arange(len(ends)) - np.repeat(first, sizes)] = ends
+    full = sizes > DEGREE
+    edges[nodes[~full]] = wanted[~full, :DEGREE]
+    edges[nodes[full]] = prune_in_blocks(unit, nodes[full], wanted[full])
 
 
 def build_graph(unit: np.ndarray) -> tuple[np.ndarray, int]:
@@ -76,19 +114,8 @@ def build_graph(unit: np.ndarray) -> tuple[np.ndarray, int]:
         edges[:, :DEGREE // 2] = rng.integers(0, count, (count, DEGREE // 2))
     for part in np.array_split(rng.permutation(count), max(1, count // 250)):
         found = beam_search(unit, edges, unit[part], entry)
-        back: dict[int, list[int]] = {}
-        for node, near in zip(part, found):
-            kept = robust_prune(unit, node, np.concatenate([near, edges[node]]))
-            edges[node] = -1
-            edges[node, :len(kept)] = kept
-            for other in kept:
-                back.setdefault(int(other), []).append(node)
-        for node, others in back.items():
-            wanted = np.union1d(edges[node][edges[node] >= 0], others)
-            if len(wanted) > DEGREE:
-                wanted = robust_prune(unit, node, wanted)
-            edges[node] = -1
-            edges[node, :len(wanted)] = wanted
+        edges[part] = prune_in_blocks(unit, part, np.concatenate([found, edges[part]], axis=1))
+        add_edges_back(unit, edges, part)
     return edges, entry
 
 

@@ -63,3 +63,18 @@ def test_unclustered_vectors_in_full_shards_and_small_batches(spark):
         score[query] = -2
         hits += len(got[query] & set(np.argsort(-score)[:5].tolist()))
     assert hits >= 0.97 * 5 * 180
+
+
+def test_pruning_many_nodes_at_once_follows_the_rule_for_one(monkeypatch):
+    monkeypatch.setattr(neighbours, "PRUNED_AT_ONCE", 3000)
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(300, 12))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    nodes, candidates = np.arange(60), rng.integers(-1, 300, (60, 50))
+    candidates[:, 0], candidates[3], candidates[4, 5:] = nodes, -1, -1
+    for node, given, got in zip(nodes, candidates, neighbours.prune_in_blocks(unit, nodes, candidates)):
+        kept, left = [], sorted({c for c in given.tolist() if c not in (-1, node)}, key=lambda c: -unit[c] @ unit[node])
+        while left and len(kept) < neighbours.DEGREE:
+            kept.append(left.pop(0))
+            left = [c for c in left if neighbours.RELAX * (1 - unit[c] @ unit[kept[-1]]) > 1 - unit[c] @ unit[node]]
+        assert got.tolist() == kept + [-1] * (neighbours.DEGREE - len(kept))
